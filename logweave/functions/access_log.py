@@ -13,7 +13,7 @@ never backtracks across fields, even on long junk lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BARE = r"([^ ]+)"
@@ -40,43 +40,45 @@ def is_valid_line(value: Column | str) -> Column:
     return F.coalesce(v.rlike(LINE_PATTERN), F.lit(False))
 
 
-def _split_fields(v: Column) -> list[Column]:
-    """Fields of a valid line by splitting on quotes and spaces.
-
-    On a valid line without a quote in the time field, splitting on ``"``
-    gives 17 parts with the quoted values at odd positions; the head holds the
-    four bare fields and the bracketed time, and part 4 the status and bytes.
-    This is one linear pass instead of fifteen regex group extractions.
-    """
-    parts = F.split(v, '"', -1)
-    head = F.get(parts, 0)
-    hp = F.split(head, " ", -1)
-    bare = [F.get(hp, i) for i in range(4)]
-    prefix = F.length(bare[0]) + F.length(bare[1]) + F.length(bare[2]) + F.length(bare[3]) + 4
-    # "[time] " -> "time": skip the prefix and "[", drop "] " at the end.
-    time_inner = F.substring(head, prefix + 2, F.length(head) - prefix - 3)
-    tail = F.split(F.get(parts, 4), " ", -1)
-    quoted = {i: F.get(parts, i) for i in (1, 3, 5, 7, 9, 11, 13, 15)}
-    return [bare[0], bare[1], bare[2], bare[3], time_inner, quoted[1], quoted[3],
-            F.get(tail, 1), F.get(tail, 2), quoted[5], quoted[7], quoted[9], quoted[11],
-            quoted[13], quoted[15]]
-
-
 def _regex_fields(v: Column) -> list[Column]:
     return [F.regexp_extract(v, LINE_PATTERN, i + 1) for i in range(len(FIELDS))]
 
 
-def parse_line(value: Column | str) -> Column:
-    """Struct of the fifteen raw text fields of a valid line, else null.
+def with_fields(valid_lines: DataFrame, value: str = "value", out: str = "f") -> DataFrame:
+    """Adds ``out``, the struct of the fifteen raw fields (brackets and quotes
+    removed), to rows already known to be valid lines.
 
-    Brackets and quotes are removed. Lines whose time holds a double quote
-    (rare, but valid) take the slower regex extraction.
+    On a valid line without a quote in its time, splitting on ``"`` gives 17
+    parts with the quoted values at odd positions; the head holds the four
+    bare fields and the bracketed time, and part 4 the status and bytes. The
+    splits are separate projections, each computed once per row, instead of
+    fifteen regex group extractions. Lines with a quote inside the time (valid,
+    but rare) take the regex extraction.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    fast = F.struct(*[c.alias(n) for c, n in zip(_split_fields(v), FIELDS)])
-    slow = F.struct(*[c.alias(n) for c, n in zip(_regex_fields(v), FIELDS)])
-    n_quotes = F.size(F.split(v, '"', -1)) - 1
-    return F.when(is_valid_line(v), F.when(n_quotes == 16, fast).otherwise(slow))
+    v = F.col(value)
+    staged = (valid_lines.withColumn("_q", F.split(v, '"', -1))
+              .withColumn("_h", F.split(F.get("_q", 0), " ", -1))
+              .withColumn("_t", F.split(F.get("_q", 4), " ", -1)))
+    head = F.get("_q", 0)
+    bare = [F.get("_h", i) for i in range(4)]
+    prefix = F.length(bare[0]) + F.length(bare[1]) + F.length(bare[2]) + F.length(bare[3]) + 4
+    # "[time] " -> "time": skip the prefix and "[", drop "] " at the end.
+    time_inner = F.substring(head, prefix + 2, F.length(head) - prefix - 3)
+    q = {i: F.get("_q", i) for i in (1, 3, 5, 7, 9, 11, 13, 15)}
+    fast = [bare[0], bare[1], bare[2], bare[3], time_inner, q[1], q[3], F.get("_t", 1),
+            F.get("_t", 2), q[5], q[7], q[9], q[11], q[13], q[15]]
+    fast_struct = F.struct(*[c.alias(n) for c, n in zip(fast, FIELDS)])
+    slow_struct = F.struct(*[c.alias(n) for c, n in zip(_regex_fields(v), FIELDS)])
+    f = F.when(F.size("_q") == 17, fast_struct).otherwise(slow_struct)
+    return staged.withColumn(out, f).drop("_q", "_h", "_t")
+
+
+def parse_lines(df: DataFrame, value: str = "value", out: str = "f") -> DataFrame:
+    """Adds ``out``: the field struct of valid lines, null for malformed ones."""
+    ok = df.withColumn("_ok", is_valid_line(value))
+    good = with_fields(ok.where(F.col("_ok")), value, out)
+    bad = ok.where(~F.col("_ok")).withColumn(out, F.lit(None).cast(good.schema[out].dataType))
+    return good.unionByName(bad).drop("_ok")
 
 
 def log_time(time_text: Column | str) -> Column:

@@ -30,17 +30,22 @@ def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_records")
 
 
-def parsed(records: DataFrame) -> DataFrame:
-    """Decoded records with ``f``, the struct of raw fields (null when malformed)."""
-    return tp.decoded(records).withColumn("f", al.parse_line("value"))
+def valid(records: DataFrame) -> DataFrame:
+    """Decoded valid records with ``f``, the struct of their raw fields."""
+    lines = tp.decoded(records)
+    return al.with_fields(lines.where(al.is_valid_line("value")))
 
 
 def request_fields(records: DataFrame, **cols) -> DataFrame:
     """One row per distinct valid record: the record key plus ``cols``, a
-    mapping of output name to a column over the parsed struct ``f``."""
-    p = parsed(records).where(F.col("f").isNotNull())
-    out = p.select(*tp.RECORD_KEY, *[c.alias(n) for n, c in cols.items()])
-    return out.dropDuplicates(tp.RECORD_KEY)
+    mapping of output name to a column over the parsed struct ``f``.
+
+    Copies of a record are identical, so a ``distinct`` over the key and the
+    derived columns removes them; it is a hash aggregate combined map-side,
+    over only the columns the report needs.
+    """
+    out = valid(records).select(*tp.RECORD_KEY, *[c.alias(n) for n, c in cols.items()])
+    return out.distinct()
 
 
 def seven_columns(records: DataFrame) -> DataFrame:
@@ -76,8 +81,8 @@ def typed_fields(records: DataFrame) -> DataFrame:
 
 def malformed(records: DataFrame) -> DataFrame:
     """Distinct records that are not valid lines: key and text."""
-    p = parsed(records).where(F.col("f").isNull())
-    return p.select(*tp.RECORD_KEY, "value").dropDuplicates(tp.RECORD_KEY)
+    lines = tp.decoded(records).where(~al.is_valid_line("value"))
+    return lines.select(*tp.RECORD_KEY, "value").distinct()
 
 
 # --- jobs -------------------------------------------------------------------
@@ -151,7 +156,7 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str,
     """Estimated distinct visitors per domain (HyperLogLog++, ``rsd`` relative
     standard deviation). Copies and repeat visits cannot add visitors, so no
     de-duplication shuffle is needed."""
-    p = parsed(log_records(spark, data_dir)).where(F.col("f").isNotNull())
+    p = valid(log_records(spark, data_dir))
     keyed = p.select(F.col("f")["domain"].alias("domain"),
                      al.visitor_key(F.col("f")["user_agent"], F.col("f")["ip"]).alias("suuid"))
     return keyed.groupBy("domain").agg(
@@ -181,9 +186,9 @@ def sample_access_lines(spark: SparkSession, data_dir: str, fraction: float = 0.
     The draw hashes the record key with the seed, so copies of a record are
     kept or dropped together and only the sample is de-duplicated.
     """
-    p = parsed(log_records(spark, data_dir)).where(F.col("f").isNotNull())
-    kept = sampling.keyed_sample(p, tp.RECORD_KEY, fraction, seed)
-    return kept.select(*tp.RECORD_KEY, "value").dropDuplicates(tp.RECORD_KEY)
+    recs = tp.decoded(log_records(spark, data_dir)).select(*tp.RECORD_KEY, "value")
+    kept = sampling.keyed_sample(recs, tp.RECORD_KEY, fraction, seed)
+    return kept.where(al.is_valid_line("value")).distinct()
 
 
 def hits_by_province(requests: DataFrame, ranges: DataFrame,

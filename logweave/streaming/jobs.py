@@ -22,7 +22,7 @@ from logweave.functions.text import tokens
 from logweave.functions.web import ip_number
 from logweave.operators import keyed_state as ks
 from logweave.operators.range_join import range_lookup
-from logweave.plans.access_log import seven_columns
+from logweave.plans.access_log import malformed, seven_columns
 from logweave.sources import topics as tp
 from logweave.streaming import sinks
 
@@ -106,8 +106,7 @@ def start_topic_word_count(records: DataFrame, target: str, checkpoint: str,
 
 def valid_requests(records: DataFrame) -> DataFrame:
     """Decoded records with the parsed struct ``f``, valid lines only."""
-    return (tp.decoded(records).withColumn("f", al.parse_line("value"))
-            .where(F.col("f").isNotNull()))
+    return al.with_fields(tp.decoded(records).where(al.is_valid_line("value")))
 
 
 def start_domain_hits(records: DataFrame, target: str, checkpoint: str,
@@ -142,10 +141,8 @@ def start_access_log_ingest(records: DataFrame, target: str, quarantine: str, au
         try:
             rows = audit_rows(batch, batch_id)
             sinks.write_batch(rows.drop("batch_id"), audit, batch_id)
-            parsed = tp.decoded(batch).withColumn("f", al.parse_line("value"))
-            sinks.write_batch(seven_columns(batch).drop("batch_id"), target, batch_id)
-            bad = parsed.where(F.col("f").isNull()).select(*tp.RECORD_KEY, "value")
-            sinks.write_batch(bad, quarantine, batch_id)
+            sinks.write_batch(seven_columns(batch), target, batch_id)
+            sinks.write_batch(malformed(batch), quarantine, batch_id)
             for r in rows.collect():
                 log.info("batch %d %s/%d: %d records, offsets [%d, %d)", batch_id, r.topic,
                          r.msg_partition, r.records, r.from_offset, r.until_offset)

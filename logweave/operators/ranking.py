@@ -72,6 +72,7 @@ def first_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
                       Window.partitionBy("_task").orderBy(*order_cols)))
                   .where(F.col("_drank") <= n)
                   .drop("_task", "_drank"))
-    best = candidates.dropDuplicates(list(keys)).orderBy(*order_cols).limit(n)
+    # Copies are identical, so a plain distinct (a hash aggregate) drops them.
+    best = candidates.distinct().orderBy(*order_cols).limit(n)
     w = Window.orderBy(*order_cols)
     return best.withColumn(pos_col, F.row_number().over(w).cast("int"))

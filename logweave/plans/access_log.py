@@ -168,13 +168,17 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str,
     """Approximate median and 95th percentile of response bytes per domain.
 
     ``percentile_approx`` keeps a mergeable summary per task; with
-    ``accuracy`` 10000 the rank error is at most n/10000.
+    ``accuracy`` 10000 the rank error is at most n/10000. Records without
+    integer bytes are skipped inside the aggregate (it ignores nulls) rather
+    than by a filter, which Spark would push below the line parsing and so
+    parse every line twice.
     """
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
-                          bytes=digits_long(f["bytes"])).where(F.col("bytes").isNotNull())
+                          bytes=digits_long(f["bytes"]))
     q = F.percentile_approx("bytes", [0.5, 0.95], accuracy)
-    return reqs.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    per_domain = reqs.groupBy("domain").agg(F.count("bytes").alias("n"), q.alias("_q"))
+    return per_domain.where(F.col("n") > 0).select(
         "domain", "n", F.col("_q")[0].cast("bigint").alias("p50"),
         F.col("_q")[1].cast("bigint").alias("p95"))
 

@@ -79,8 +79,12 @@ def decoded(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, msg_partition, msg_offset)``."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, msg_partition, msg_offset)``.
+
+    Redelivered copies are identical rows, so a plain ``distinct`` (a hash
+    aggregate, combined map-side) removes them.
+    """
+    return records.distinct()
 
 
 def with_route(df: DataFrame, key: str, n: int, as_col: str = "msg_partition") -> DataFrame:

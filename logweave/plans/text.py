@@ -24,10 +24,11 @@ def frequent_words(lines: DataFrame, support: float, col: str = "value") -> Data
     """Tokens whose count is at least ``support * N / 2``, N the token total.
 
     Every token above ``support * N`` is reported, none below half of it, and
-    counts are exact. The total is a scalar subquery, evaluated once.
+    counts are exact. The total is a scalar subquery over the per-word counts,
+    whose shuffle Spark reuses rather than tokenising the lines again.
     """
     counts = count_words(lines, col)
-    total = words(lines, col).agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total * F.lit(support / 2.0))
 
 

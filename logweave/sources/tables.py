@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.session import table_path
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it splits into fewer partitions.
+
+    A small table, or one stored as a single row group, is scanned by one or
+    two tasks, and every per-row step after it (regex validation, splitting,
+    parsing) would run on those tasks alone. A round-robin shuffle of such a
+    small input is cheap; scans of large tables already have many partitions
+    and are left as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table ``<data_dir>/<name>.parquet``, spread over all cores if small."""
+    return spread(spark, spark.read.parquet(table_path(data_dir, name)))

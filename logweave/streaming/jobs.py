@@ -77,6 +77,31 @@ def start_topic_copy(records: DataFrame, target: str, checkpoint: str,
     return sinks.start_append(out, target, checkpoint, trigger)
 
 
+def start_publish(stream: DataFrame, sink: tp.TopicSource, topic: str, checkpoint: str,
+                  key: str = "msg_key", value: str = "value",
+                  partition: str | None = "msg_partition",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Publishes a stream as text messages to a topic: Kafka with the
+    leader's acknowledgement, or Parquet files under ``<path>/topic=<topic>``."""
+    cols = [F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")]
+    if partition:
+        cols.append(F.col(partition).alias("partition"))
+    out = stream.select(*cols)
+    if sink.is_kafka:
+        writer = (out.writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", sink.bootstrap_servers)
+                  .option("kafka.acks", "1").option("topic", topic)
+                  .option("checkpointLocation", checkpoint))
+        for k, v in sink.options.items():
+            writer = writer.option(k, v)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    renamed = out.withColumnRenamed("key", "msg_key")
+    if partition:
+        renamed = renamed.withColumnRenamed("partition", "msg_partition")
+    return sinks.start_append(renamed, f"{sink.path.rstrip('/')}/topic={topic}", checkpoint,
+                              trigger)
+
+
 def audit_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     """Records taken per topic partition in one batch, and their offset range."""
     return (batch.groupBy("topic", "msg_partition")

@@ -80,6 +80,15 @@ def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return df.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def register_table(spark: SparkSession, name: str, target: str) -> DataFrame:
+    """Exposes a sink's table to SQL as a temporary view named ``name``."""
+    df = spark.read.parquet(target)
+    if "batch_id" in df.columns:
+        df = df.drop("batch_id")
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def all_batches(spark: SparkSession, target: str) -> DataFrame:
     """Every batch's rows, with ``batch_id``."""
     return spark.read.parquet(target)

@@ -186,3 +186,14 @@ def test_leaders_break_ties_by_member_descending(spark):
     df = spark.createDataFrame([("b", "a", 2.0), ("b", "b", 2.0), ("b", "c", 3.0)],
                                "board string, member string, score double")
     assert [r.member for r in ks.leaders(df).orderBy("rank").collect()] == ["c", "b", "a"]
+
+
+def test_sql_fan_out_and_preview(spark):
+    from logweave.operators.relational import fan_out, preview, run_sql
+    df = spark.createDataFrame([(1, 20), (2, 30), (3, 25)], "id int, age int")
+    young = run_sql(spark, "SELECT id FROM {t} WHERE age < :a ORDER BY id", {"a": 26}, t=df)
+    assert [r.id for r in young.collect()] == [1, 3]
+    parts = fan_out(df, {"old": F.col("age") >= 26, "young": F.col("age") < 26})
+    assert parts["old"].count() == 1 and parts["young"].count() == 2
+    df.unpersist()
+    assert [r.id for r in preview(df, 2, [F.col("age").desc()], show=False).collect()] == [2, 3]

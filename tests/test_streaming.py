@@ -147,3 +147,23 @@ def test_batch_audit_ranges(spark, tmp_path):
     got = sorted(tuple(r) for r in sinks.all_batches(spark, audit).select(
         "batch_id", "msg_partition", "records", "from_offset", "until_offset").collect())
     assert got == [(0, 0, 3, 0, 3), (0, 1, 3, 0, 3), (1, 0, 2, 3, 5), (1, 1, 2, 3, 5)]
+
+
+def test_publish_a_stream_then_read_it_back(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    land(spark, folder, RECORD_ROWS, tp.RECORD_SCHEMA)
+    out = tp.TopicSource(path=str(tmp_path / "out"))
+    stream = tp.decoded(src.topic_stream(spark, tp.TopicSource(path=folder)))
+    routed = tp.with_route(stream.withColumn("msg_key", stream["topic"]), "msg_key", 4)
+    run(jobs.start_publish(routed, out, "copies", str(tmp_path / "ckpt")))
+    got = tp.read_published(spark, out, "copies").collect()
+    assert len(got) == len(RECORD_ROWS)
+    assert {(r.msg_key, r.msg_partition) for r in got} == {("t1", java_hash_mod("t1", 4))}
+
+
+def java_hash_mod(s, n):
+    h = 0
+    data = s.encode("utf-16-be")
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    return (h - (1 << 32) if h >= (1 << 31) else h) % n

@@ -82,6 +82,14 @@ def _join(root: str, leaf: str) -> str:
     return os.path.join(root, leaf)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table in a data folder."""
     return _join(data_dir, f"{name}.parquet")

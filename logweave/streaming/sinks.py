@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.session import path_exists
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -91,7 +92,8 @@ def register_table(spark: SparkSession, name: str, target: str) -> DataFrame:
 
 def all_batches(spark: SparkSession, target: str) -> DataFrame:
     """Every batch's rows, with ``batch_id``."""
-    return spark.read.parquet(target)
+    df = spark.read.parquet(target)
+    return df.withColumn("batch_id", df["batch_id"].cast("bigint"))
 
 
 class VersionedState:
@@ -103,11 +105,9 @@ class VersionedState:
 
     def read(self, spark: SparkSession, version: int) -> DataFrame:
         """Version ``version``; empty when it does not exist (before the first batch)."""
-        if version >= 0:
-            try:
-                return spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
-            except AnalysisException:
-                pass
+        path = f"{self.path}/v={version}"
+        if version >= 0 and path_exists(spark, path):
+            return spark.read.schema(self.schema).parquet(path)
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, version: int) -> None:

@@ -10,10 +10,10 @@ from __future__ import annotations
 import json
 from typing import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.session import path_exists
 from logweave.sources import topics as tp
 
 
@@ -63,10 +63,8 @@ def start_positions(spark: SparkSession, source: tp.TopicSource, start,
     the saved ones are used on every restart, so saved progress wins over a
     changed ``start``. Partitions not listed start at the earliest offset.
     """
-    try:
+    if path_exists(spark, saved_at):
         return spark.read.parquet(saved_at)
-    except AnalysisException:
-        pass
     if start == "earliest":
         return None
     if start == "latest":

@@ -11,7 +11,7 @@ import time
 
 from logweave.operators import keyed_state as ks
 from logweave.sources import topics as tp
-from logweave.streaming import jobs, sinks
+from logweave.streaming import jobs, sinks, state_store
 from logweave.streaming import sources as src
 
 TEXT = "seq bigint, arrived timestamp, value string"
@@ -108,6 +108,11 @@ def test_keyed_state_across_batches_equals_one_batch_fold(spark, tmp_path):
               .collect()}
     assert folded == {("board:x", "m"): 3.5, ("board:x", "o"): 1.0}
 
+    store_dir = str(tmp_path / "store")
+    run(state_store.start_cart_state_in_store(stream(), store_dir, str(tmp_path / "c5")))
+    assert {tuple(r) for r in state_store.cart_store_table(spark, store_dir).collect()} == {
+        ("cart:a", "r", 5)}
+
 
 RECORD_ROWS = [("t1", p, o, None, f"v{p}{o}".encode(), T0 + dt.timedelta(seconds=o))
                for p in (0, 1) for o in range(5)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import access_log as al
 from logweave.functions.numbers import digits_int, digits_long
-from logweave.functions.web import ip_number
+from logweave.functions.web import ip_number, url_host
 from logweave.operators import ranking, sampling
 from logweave.operators.range_join import range_lookup
 from logweave.plans.geo import lookup_ranges
@@ -151,6 +151,24 @@ def access_top_visitors(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     ).select("domain", "rank", "suuid", "hits")
 
 
+def access_referrer_hosts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` hosts that refer most valid requests to each domain.
+
+    The referrer's host is parsed once per distinct (domain, referrer) after
+    counting; requests without a referring URL (``-``) are left out.
+    """
+    f = F.col("f")
+    reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
+                          referrer=f["referrer"])
+    per_ref = reqs.groupBy("domain", "referrer").agg(F.count(F.lit(1)).alias("hits"))
+    hosts = (per_ref.withColumn("referrer_host", url_host("referrer"))
+             .where(F.col("referrer_host").isNotNull())
+             .groupBy("domain", "referrer_host").agg(F.sum("hits").cast("bigint").alias("hits")))
+    return ranking.top_n_per_group(
+        hosts, ["domain"], [F.col("hits").desc(), F.col("referrer_host").asc()], n
+    ).select("domain", "rank", "referrer_host", "hits")
+
+
 def approx_distinct_visitors(spark: SparkSession, data_dir: str,
                              rsd: float = 0.01) -> DataFrame:
     """Estimated distinct visitors per domain (HyperLogLog++, ``rsd`` relative

@@ -36,11 +36,18 @@ def hits_order() -> list:
 
 # --- transforms -------------------------------------------------------------
 
-def visit_urls(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``url`` of every visit line that has a second tab-separated field."""
+def visit_urls(lines: DataFrame, line_col: str = "line", with_day: bool = False) -> DataFrame:
+    """``url`` of every visit line that has a second tab-separated field, and
+    with ``with_day`` the ``day`` of its ``yyyyMMddHHmmss`` stamp (null when
+    the stamp is not such a time)."""
     parts = split_fields(line_col, "\t")
-    return lines.select(parts.alias("_f")).where(F.size("_f") >= 2).select(
-        F.get("_f", 1).alias("url"))
+    cols = [F.get("_f", 1).alias("url")]
+    if with_day:
+        stamp = F.get("_f", 0)
+        cols.append(F.when(stamp.rlike(r"^[0-9]{14}\z"),
+                           F.to_date(F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss"))))
+                    .alias("day"))
+    return lines.select(parts.alias("_f")).where(F.size("_f") >= 2).select(*cols)
 
 
 def count_urls(urls: DataFrame) -> DataFrame:
@@ -92,6 +99,12 @@ def url_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _url_hits(spark, data_dir)
 
 
+def url_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per exact URL and day of the visit stamp."""
+    urls = visit_urls(read_table(spark, data_dir, "url_visits"), with_day=True)
+    return urls.groupBy("day", "url").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def url_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit labelled with the host of its URL."""
     return with_host(visit_urls(read_table(spark, data_dir, "url_visits"))).select(

@@ -43,6 +43,20 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         F.col(rank_col) <= n)
 
 
+def top_n_per_named_group(df: DataFrame, key: str, order: Sequence[Column | str],
+                          n: int, rank_col: str = "rank") -> DataFrame:
+    """Like :func:`top_n_per_group` over one key, leaving out rows whose key is null.
+
+    The null check is a flag filtered above the window. A filter on the key
+    itself would be pushed below the window and any aggregate grouped by a
+    column the key is computed from, and so evaluate the key's expression on
+    every input row.
+    """
+    flagged = df.withColumn("_named", F.col(key).isNotNull())
+    ranked = top_n_per_group(flagged, [key], order, n, rank_col)
+    return ranked.where(F.col("_named")).drop("_named")
+
+
 def collect_ranked(ranked: DataFrame, keys: Sequence[str], cols: Sequence[str],
                    rank_col: str = "rank", as_col: str = "top") -> DataFrame:
     """One row per group holding its ranked rows as a list ordered by rank.

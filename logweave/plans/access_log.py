@@ -161,9 +161,13 @@ def access_referrer_hosts(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           referrer=f["referrer"])
     per_ref = reqs.groupBy("domain", "referrer").agg(F.count(F.lit(1)).alias("hits"))
+    # Dropping referrers without a host by an aggregate condition keeps the
+    # host parse after the counts (a key filter would be pushed to every line).
     hosts = (per_ref.withColumn("referrer_host", url_host("referrer"))
-             .where(F.col("referrer_host").isNotNull())
-             .groupBy("domain", "referrer_host").agg(F.sum("hits").cast("bigint").alias("hits")))
+             .groupBy("domain", "referrer_host")
+             .agg(F.sum("hits").cast("bigint").alias("hits"),
+                  F.count("referrer_host").alias("_named"))
+             .where(F.col("_named") > 0).drop("_named"))
     return ranking.top_n_per_group(
         hosts, ["domain"], [F.col("hits").desc(), F.col("referrer_host").asc()], n
     ).select("domain", "rank", "referrer_host", "hits")

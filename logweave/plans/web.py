@@ -61,15 +61,26 @@ def with_host(df: DataFrame, col: str = "url") -> DataFrame:
 
 
 def hosts_with_hits(url_hits: DataFrame) -> DataFrame:
-    """``(host, hits)`` for every non-null host, from per-URL counts."""
-    return (with_host(url_hits).where(F.col("host").isNotNull())
-            .groupBy("host").agg(F.sum("hits").cast("bigint").alias("hits")))
+    """``(host, hits)`` for every non-null host, from per-URL counts.
+
+    URLs without a host are dropped by a condition on an aggregate (the count
+    of non-null hosts in the group). A plain ``host IS NOT NULL`` filter would
+    be pushed below the URL count and parse the host of every visit instead
+    of every distinct URL.
+    """
+    per_host = with_host(url_hits).groupBy("host").agg(
+        F.sum("hits").cast("bigint").alias("hits"), F.count("host").alias("_named"))
+    return per_host.where(F.col("_named") > 0).select("host", "hits")
 
 
 def top_urls_per_host(url_hits: DataFrame, n: int = 3) -> DataFrame:
-    """``(host, rank, url, hits)``: each host's ``n`` most visited URLs."""
-    hosted = with_host(url_hits).where(F.col("host").isNotNull())
-    return ranking.top_n_per_group(hosted, ["host"], hits_order(), n).select(
+    """``(host, rank, url, hits)``: each host's ``n`` most visited URLs.
+
+    URLs without a host form their own group, which is dropped after ranking
+    (see :func:`ranking.top_n_per_named_group`), so hosts are parsed once per
+    distinct URL.
+    """
+    return ranking.top_n_per_named_group(with_host(url_hits), "host", hits_order(), n).select(
         "host", "rank", "url", "hits")
 
 

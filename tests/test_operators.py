@@ -197,3 +197,13 @@ def test_sql_fan_out_and_preview(spark):
     assert parts["old"].count() == 1 and parts["young"].count() == 2
     df.unpersist()
     assert [r.id for r in preview(df, 2, [F.col("age").desc()], show=False).collect()] == [2, 3]
+
+
+def test_leaders_plan_a_group_limit(spark):
+    board = F.when(F.col("id") % 10 == 0, "board:cold").otherwise("board:hot")
+    df = spark.range(2000).select(board.alias("board"),
+                                  F.col("id").cast("string").alias("member"),
+                                  (F.col("id") % 97).cast("double").alias("score"))
+    top = ks.leaders(df, 0, 4)
+    assert len(top.collect()) == 10
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()

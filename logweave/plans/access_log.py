@@ -36,26 +36,27 @@ def valid(records: DataFrame) -> DataFrame:
     return al.with_fields(lines.where(al.is_valid_line("value")))
 
 
-def request_fields(records: DataFrame, **cols) -> DataFrame:
+def request_fields(records: DataFrame, distinct: bool = True, **cols) -> DataFrame:
     """One row per distinct valid record: the record key plus ``cols``, a
     mapping of output name to a column over the parsed struct ``f``.
 
     Copies of a record are identical, so a ``distinct`` over the key and the
     derived columns removes them; it is a hash aggregate combined map-side,
-    over only the columns the report needs.
+    over only the columns the report needs. ``distinct=False`` skips it for
+    records already free of copies.
     """
     out = valid(records).select(*tp.RECORD_KEY, *[c.alias(n) for n, c in cols.items()])
-    return out.distinct()
+    return out.distinct() if distinct else out
 
 
-def seven_columns(records: DataFrame) -> DataFrame:
+def seven_columns(records: DataFrame, distinct: bool = True) -> DataFrame:
     """The request table with delimiters kept: domain, ip, time in brackets,
     url (the quoted request line), ref and ua in quotes, and suuid (the quoted
     user agent directly followed by the address)."""
     f = F.col("f")
     ua = F.concat(F.lit('"'), f["user_agent"], F.lit('"'))
     return request_fields(
-        records,
+        records, distinct,
         domain=f["domain"],
         ip=f["ip"],
         time=F.concat(F.lit("["), f["time"], F.lit("]")),
@@ -79,10 +80,11 @@ def typed_fields(records: DataFrame) -> DataFrame:
         region_code=f["region_code"], city=f["city"])
 
 
-def malformed(records: DataFrame) -> DataFrame:
+def malformed(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct records that are not valid lines: key and text."""
     lines = tp.decoded(records).where(~al.is_valid_line("value"))
-    return lines.select(*tp.RECORD_KEY, "value").distinct()
+    out = lines.select(*tp.RECORD_KEY, "value")
+    return out.distinct() if distinct else out
 
 
 # --- jobs -------------------------------------------------------------------

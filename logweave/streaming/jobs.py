@@ -102,6 +102,10 @@ def start_publish(stream: DataFrame, sink: tp.TopicSource, topic: str, checkpoin
                               trigger)
 
 
+AUDIT_SCHEMA = ("topic string, msg_partition int, records bigint, from_offset bigint, "
+                "until_offset bigint")
+
+
 def audit_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     """Records taken per topic partition in one batch, and their offset range."""
     return (batch.groupBy("topic", "msg_partition")
@@ -159,18 +163,24 @@ def start_access_log_ingest(records: DataFrame, target: str, quarantine: str, au
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Ingests access-log records: valid lines to the request table
     (delimiters kept), malformed lines to the quarantine, and one audit row per
-    batch and partition with the raw records taken and their offset range."""
+    batch and partition with the raw records taken and their offset range.
+
+    The records must already be free of copies (see
+    :func:`logweave.streaming.sources.distinct_records`); each batch is read
+    once into memory and split three ways.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
-            rows = audit_rows(batch, batch_id)
-            sinks.write_batch(rows.drop("batch_id"), audit, batch_id)
-            sinks.write_batch(seven_columns(batch), target, batch_id)
-            sinks.write_batch(malformed(batch), quarantine, batch_id)
-            for r in rows.collect():
+            rows = audit_rows(batch, batch_id).drop("batch_id").collect()
+            for r in rows:
                 log.info("batch %d %s/%d: %d records, offsets [%d, %d)", batch_id, r.topic,
                          r.msg_partition, r.records, r.from_offset, r.until_offset)
+            sinks.write_batch(spark.createDataFrame(rows, AUDIT_SCHEMA), audit, batch_id)
+            sinks.write_batch(seven_columns(batch, distinct=False), target, batch_id)
+            sinks.write_batch(malformed(batch, distinct=False), quarantine, batch_id)
         finally:
             batch.unpersist()
 

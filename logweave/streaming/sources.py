@@ -28,12 +28,16 @@ def file_stream(spark: SparkSession, path: str, schema: str,
 
 def line_stream(spark: SparkSession, path: str | None = None, host: str | None = None,
                 port: int | None = None, max_files_per_batch: int | None = None,
-                schema: str = "seq bigint, arrived timestamp, value string") -> DataFrame:
+                schema: str = "seq bigint, arrived timestamp, value string",
+                fmt: str = "parquet") -> DataFrame:
     """An unbounded feed of text lines: files landing in ``path`` (Parquet
-    with ``schema``), or a socket at ``host:port`` (column ``value``)."""
+    with ``schema``, or with ``fmt="text"`` plain text files, one ``value`` per
+    line), or a socket at ``host:port`` (column ``value``)."""
     if host is not None:
         return (spark.readStream.format("socket").option("host", host)
                 .option("port", port).load())
+    if fmt == "text":
+        return file_stream(spark, path, "value string", max_files_per_batch, fmt="text")
     return file_stream(spark, path, schema, max_files_per_batch)
 
 

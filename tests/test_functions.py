@@ -121,3 +121,70 @@ def test_finite_double(spark):
     vals = ["0.5", "-1e3", ".5", "2.", "nan", "abc", "", "1e400", "inf", " 2", "1.5"]
     got = [r[0] for r in one_col(spark, vals).select(finite_double("x")).collect()]
     assert got == [0.5, -1000.0, 0.5, 2.0, None, None, None, None, None, None, 1.5]
+
+
+def jvm_split_on_space(line: str) -> list[str]:
+    """The JVM's String.split(" "): trailing empty tokens dropped."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def python_host(url: str):
+    if "://" not in url:
+        return None
+    rest = url.split("://", 1)[1]
+    for stop in "/?#":
+        rest = rest.split(stop, 1)[0]
+    rest = rest.rsplit("@", 1)[-1]
+    rest = rest.split(":", 1)[0]
+    return rest or None
+
+
+def python_ip(ip: str):
+    parts = ip.split(".")
+    if len(parts) != 4 or not all(1 <= len(p) <= 3 and p.isascii() and p.isdigit()
+                                  for p in parts):
+        return None
+    a, b, c, d = (int(p) for p in parts)
+    if max(a, b, c, d) > 255:
+        return None
+    return (a << 24) | (b << 16) | (c << 8) | d
+
+
+TEXTISH = st.text(alphabet=st.sampled_from(list(" a\tB,é中😀.:/@?#0123456789")), max_size=25)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(TEXTISH, min_size=1, max_size=25))
+def test_tokens_equal_jvm_split(spark, lines):
+    got = [r[0] for r in one_col(spark, lines).select(tokens("x")).collect()]
+    assert got == [jvm_split_on_space(x) for x in lines]
+
+
+URLISH = st.builds(lambda a, b, c: a + b + c,
+                   st.sampled_from(["", "http://", "https://", "ftp://", "x://", "://"]),
+                   TEXTISH, st.sampled_from(["", "/p", "?q=1", "#f", ":8080/x", "@h/x"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(URLISH, min_size=1, max_size=25))
+def test_url_host_equals_plain_rules(spark, urls):
+    got = [r[0] for r in one_col(spark, urls).select(url_host("x")).collect()]
+    assert got == [python_host(u) for u in urls]
+
+
+IPISH = st.one_of(
+    st.builds(lambda *o: ".".join(o), *[st.sampled_from(["0", "7", "255", "256", "001", "1000",
+                                                          "", "a", " 1"])] * 4),
+    st.text(alphabet=st.sampled_from(list("0123456789. :abcdef")), max_size=16))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(IPISH, min_size=1, max_size=25))
+def test_ip_number_equals_plain_rules(spark, ips):
+    got = [r[0] for r in one_col(spark, ips).select(ip_number("x")).collect()]
+    assert got == [python_ip(i) for i in ips]

@@ -172,3 +172,14 @@ def java_hash_mod(s, n):
     for i in range(0, len(data), 2):
         h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
     return (h - (1 << 32) if h >= (1 << 31) else h) % n
+
+
+def test_text_file_lines_stream_into_running_counts(spark, tmp_path):
+    feed = tmp_path / "text"
+    feed.mkdir()
+    (feed / "a.txt").write_text("a b a\nb c\n")
+    target, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    stream = src.line_stream(spark, str(feed), fmt="text")
+    run(jobs.start_running_word_count(stream, target, ckpt))
+    assert {tuple(r) for r in sinks.latest_snapshot(spark, target).collect()} == {
+        ("a", 2), ("b", 2), ("c", 1)}

@@ -183,3 +183,21 @@ def test_text_file_lines_stream_into_running_counts(spark, tmp_path):
     run(jobs.start_running_word_count(stream, target, ckpt))
     assert {tuple(r) for r in sinks.latest_snapshot(spark, target).collect()} == {
         ("a", 2), ("b", 2), ("c", 1)}
+
+
+def test_running_counts_do_not_depend_on_batch_boundaries(spark, tmp_path):
+    # Made-up lines with empty, all-space and repeated ones.
+    values = ["a b", "", "  ", "b  c ", "a", "c c", "a b", " x"]
+    rows = [(i, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
+    want = {tuple(r) for r in jobs.running_word_counts(
+        spark.createDataFrame(rows, TEXT)).collect()}
+    for cuts in ([8], [1, 8], [3, 4, 6, 8]):
+        feed = str(tmp_path / f"feed{len(cuts)}")
+        start = 0
+        for end in cuts:
+            land(spark, feed, rows[start:end], TEXT)
+            start = end
+        target, ckpt = str(tmp_path / f"out{len(cuts)}"), str(tmp_path / f"ck{len(cuts)}")
+        run(jobs.start_running_word_count(src.line_stream(spark, feed, max_files_per_batch=1),
+                                          target, ckpt))
+        assert {tuple(r) for r in sinks.latest_snapshot(spark, target).collect()} == want

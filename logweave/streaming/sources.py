@@ -128,6 +128,10 @@ def distinct_records(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 
     Copies share ``(topic, msg_partition, msg_offset)`` and broker time, so a
     de-duplication keyed on them only needs to remember keys for ``delay`` of
-    broker time; state stays bounded however long the stream runs.
+    broker time; state stays bounded however long the stream runs. Records
+    whose broker time is more than ``delay`` behind the newest one seen count
+    as late and are dropped, so ``delay`` must exceed the lag between
+    partitions. A Kafka subscription never delivers an offset twice and does
+    not need this step.
     """
     return stream.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(tp.RECORD_KEY)

@@ -1,16 +1,17 @@
 """Phone dwell time at base stations.
 
 Station pings are ``phone,time,station,event_type`` lines; event type ``1``
-is an entry and any other value an exit. Events are summed, never paired:
-dwell is the sum of exit times minus the sum of entry times per phone and
-station, so an unmatched entry leaves a large negative total (flagged by
-``balanced``). Totals are computed before the join to station coordinates,
-so the join sees one row per (phone, station), not one per ping.
+is an entry and any other value an exit. The dwell totals sum events without
+pairing them: dwell is the sum of exit times minus the sum of entry times per
+phone and station, so an unmatched entry leaves a large negative total
+(flagged by ``balanced``). :func:`paired_dwell` instead pairs each entry with
+the exit right after it. Totals are computed before the join to station
+coordinates, so the join sees one row per (phone, station), not one per ping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators import ranking
@@ -54,6 +55,40 @@ def dwell_totals(typed_pings: DataFrame) -> DataFrame:
             .withColumn("balanced", F.col("entries") == F.col("exits")))
 
 
+def paired_dwell(typed_pings: DataFrame, block_seconds: int = 86400) -> DataFrame:
+    """``(phone, station, dwell, pairs, unpaired)`` pairing each entry with the
+    event right after it at the same phone and station when that is an exit.
+
+    Events are ordered by time, entries before exits at the same second.
+    ``dwell`` sums exit minus entry time over the pairs; ``unpaired`` counts
+    the events in no pair. The "next event" window runs per (phone, station,
+    day); the last event of a day takes the first event of the next day that
+    has one from a window over one summary row per (phone, station, day), so a
+    hot phone or station is split by day.
+    """
+    entry = F.col("event_type") == F.lit("1")
+    ev = (typed_pings.select("phone", "station", "time", entry.alias("is_entry"))
+          .withColumn("_blk", F.floor(F.col("time") / block_seconds))
+          .withColumn("_ev", F.struct("time", (~F.col("is_entry")).alias("exit_first"),
+                                      "is_entry")))
+    keys = ["phone", "station"]
+    inside = Window.partitionBy(*keys, "_blk").orderBy("time", F.col("is_entry").desc())
+    ev = ev.withColumn("_next", F.lead("_ev").over(inside))
+    first = ev.groupBy(*keys, "_blk").agg(F.min("_ev").alias("_first"))
+    later = first.withColumn("_after", F.lead("_first").over(
+        Window.partitionBy(*keys).orderBy("_blk"))).select(*keys, "_blk", "_after")
+    ev = (ev.join(later, [*keys, "_blk"], "left")
+          .withColumn("_next", F.coalesce("_next", "_after")))
+    paired = F.col("is_entry") & F.col("_next").isNotNull() & ~F.col("_next")["is_entry"]
+    return (ev.groupBy(*keys)
+            .agg(F.sum(F.when(paired, F.col("_next")["time"] - F.col("time")))
+                 .cast("bigint").alias("dwell"),
+                 F.count(F.when(paired, 1)).alias("pairs"),
+                 F.count(F.lit(1)).alias("_events"))
+            .select(*keys, F.coalesce("dwell", F.lit(0)).cast("bigint").alias("dwell"), "pairs",
+                    (F.col("_events") - 2 * F.col("pairs")).alias("unpaired")))
+
+
 def located_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell totals joined to every coordinate line of their station (inner)."""
     totals = dwell_totals(pings(spark, data_dir))
@@ -78,6 +113,12 @@ def dwell_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell_totals(pings(spark, data_dir))
 
 
+def dwell_time_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell per phone and station from entry-exit pairs only; unmatched
+    events count as ``unpaired`` instead of shifting the total."""
+    return paired_dwell(pings(spark, data_dir))
+
+
 def station_dwell_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell totals with the coordinates of their (known) stations."""
     return located_dwell(spark, data_dir).select("phone", "station", "dwell", "x", "y")

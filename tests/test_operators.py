@@ -207,3 +207,34 @@ def test_leaders_plan_a_group_limit(spark):
     top = ks.leaders(df, 0, 4)
     assert len(top.collect()) == 10
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_paired(events):
+    """Sorts each phone-station's events and pairs an entry with a following exit."""
+    out = {}
+    by_key = {}
+    for phone, station, t, kind in events:
+        by_key.setdefault((phone, station), []).append((t, 0 if kind == "1" else 1))
+    for key, evs in by_key.items():
+        evs.sort()
+        dwell = pairs = 0
+        for (t, k), nxt in zip(evs, evs[1:] + [None]):
+            if k == 0 and nxt is not None and nxt[1] == 1:
+                dwell += nxt[0] - t
+                pairs += 1
+        out[key] = (dwell, pairs, len(evs) - 2 * pairs)
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["p1", "p2"]), st.sampled_from(["s1", "s2"]),
+                          st.integers(0, 400000), st.sampled_from(["1", "0", "2"])),
+                max_size=40),
+       st.sampled_from([3600, 86400, 10 ** 9]))
+def test_paired_dwell_equals_sequential_pairing(spark, events, block):
+    from logweave.plans.mobility import paired_dwell
+    df = spark.createDataFrame(events, "phone string, station string, time bigint, "
+                                       "event_type string")
+    got = {(r.phone, r.station): (r.dwell, r.pairs, r.unpaired)
+           for r in paired_dwell(df, block).collect()}
+    assert got == brute_paired(events)

@@ -153,3 +153,23 @@ def fields_from_schema(schema: T.StructType) -> list[Field]:
 def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
     """A small table from literal rows."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def read_delimited_file(spark: SparkSession, path: str, sep: str, fields: Sequence[Field],
+                        on_error: str = "fail", min_fields: int | None = None) -> DataFrame:
+    """Typed rows from a delimited text file or folder (see :func:`read_delimited`)."""
+    return read_delimited(read_lines(spark, path), sep, fields, on_error, line_col="value",
+                          min_fields=min_fields)
+
+
+def read_records(spark: SparkSession, path: str, cls: type, sep: str = ",",
+                 on_error: str = "fail") -> DataFrame:
+    """A delimited text file typed by a dataclass (field order = positions)."""
+    return read_delimited_file(spark, path, sep, fields_from_record(cls), on_error)
+
+
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+               on_error: str = "fail") -> DataFrame:
+    """A delimited text file under an explicit schema: a bad value in a
+    non-nullable field rejects the line, elsewhere it becomes null."""
+    return read_delimited_file(spark, path, sep, fields_from_schema(schema), on_error)

@@ -81,3 +81,16 @@ def test_read_lines(spark, tmp_path):
     p.write_text("one two\n\n  \nlast")
     got = [r.value for r in read_lines(spark, str(p)).collect()]
     assert got == ["one two", "", "  ", "last"]
+
+
+def test_path_loaders_for_text_files(spark, tmp_path):
+    from logweave.sources.text import read_records, read_typed
+    p = tmp_path / "people.txt"
+    # Made-up person lines, with a bad age, a missing id and a short line.
+    p.write_text("1,ann,20\n2,bo,x\n,cy,30\n3,di\n")
+    got = read_records(spark, str(p), Person, on_error="drop").collect()
+    assert [tuple(r) for r in got] == [(1, "ann", 20)]
+    typed = read_typed(spark, str(p), PERSON_SCHEMA, on_error="drop").collect()
+    assert sorted(tuple(r) for r in typed) == [(1, "ann", 20), (2, "bo", None)]
+    with pytest.raises(Exception, match="rejected line"):
+        read_records(spark, str(p), Person).collect()

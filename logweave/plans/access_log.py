@@ -116,6 +116,11 @@ def access_status_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           status=digits_int(f["status"]), bytes=digits_long(f["bytes"]))
+    return status_report(reqs)
+
+
+def status_report(reqs: DataFrame) -> DataFrame:
+    """``(domain, status, hits, bytes_total)`` from request rows."""
     return reqs.groupBy("domain", "status").agg(
         F.count(F.lit(1)).alias("hits"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_total"))
@@ -126,6 +131,11 @@ def access_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           ts=al.log_time(f["time"]))
+    return hourly_report(reqs)
+
+
+def hourly_report(reqs: DataFrame) -> DataFrame:
+    """``(domain, hour, hits)`` from request rows with ``ts``."""
     # Truncate on epoch seconds so the hour is UTC whatever the session zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
     return reqs.groupBy("domain", hour.alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
@@ -136,10 +146,15 @@ def access_top3_requests_per_domain(spark: SparkSession, data_dir: str) -> DataF
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           request=f["request"])
-    counts = reqs.groupBy("domain", "request").agg(F.count(F.lit(1)).alias("hits"))
+    return top_report(reqs, "request", 3)
+
+
+def top_report(reqs: DataFrame, col: str, n: int) -> DataFrame:
+    """``(domain, rank, <col>, hits)``: each domain's ``n`` most frequent values."""
+    counts = reqs.groupBy("domain", col).agg(F.count(F.lit(1)).alias("hits"))
     return ranking.top_n_per_group(
-        counts, ["domain"], [F.col("hits").desc(), F.col("request").asc()], 3
-    ).select("domain", "rank", "request", "hits")
+        counts, ["domain"], [F.col("hits").desc(), F.col(col).asc()], n
+    ).select("domain", "rank", col, "hits")
 
 
 def access_top_visitors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -147,10 +162,7 @@ def access_top_visitors(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           suuid=al.visitor_key(f["user_agent"], f["ip"]))
-    counts = reqs.groupBy("domain", "suuid").agg(F.count(F.lit(1)).alias("hits"))
-    return ranking.top_n_per_group(
-        counts, ["domain"], [F.col("hits").desc(), F.col("suuid").asc()], n
-    ).select("domain", "rank", "suuid", "hits")
+    return top_report(reqs, "suuid", n)
 
 
 def access_referrer_hosts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -200,6 +212,11 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str,
     f = F.col("f")
     reqs = request_fields(log_records(spark, data_dir), domain=f["domain"],
                           bytes=digits_long(f["bytes"]))
+    return quantile_report(reqs, accuracy)
+
+
+def quantile_report(reqs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """``(domain, n, p50, p95)`` of integer ``bytes`` from request rows."""
     q = F.percentile_approx("bytes", [0.5, 0.95], accuracy)
     per_domain = reqs.groupBy("domain").agg(F.count("bytes").alias("n"), q.alias("_q"))
     return per_domain.where(F.col("n") > 0).select(
@@ -250,6 +267,31 @@ def access_hits_by_province_domain(spark: SparkSession, data_dir: str) -> DataFr
         "province", "domain", "hits")
 
 
+def reports_from_fields(fields: DataFrame, ranges: DataFrame) -> dict[str, DataFrame]:
+    """Every per-domain report from a table of distinct typed requests (the
+    output of :func:`typed_fields`, stored once), so many reports need one
+    parse and one de-duplication of the raw log instead of one each.
+
+    Approximate distinct visitors come from the same rows; ``ranges`` is the
+    allocation table for the province reports.
+    """
+    visitor = al.visitor_key("user_agent", "ip").alias("suuid")
+    reqs = fields.select("domain", "ip", "ts", "request", "status", "bytes", visitor,
+                         ip_number("ip").alias("ip_num"))
+    return {
+        "access_status_by_domain": status_report(reqs),
+        "access_hourly_hits": hourly_report(reqs),
+        "access_top3_requests_per_domain": top_report(reqs, "request", 3),
+        "access_top_visitors": top_report(reqs, "suuid", 10),
+        "approx_distinct_visitors": reqs.groupBy("domain").agg(
+            F.approx_count_distinct("suuid", 0.01).cast("bigint").alias("visitors")),
+        "approx_bytes_quantiles": quantile_report(reqs),
+        "access_hits_by_province": hits_by_province(reqs, ranges),
+        "access_hits_by_province_domain": hits_by_province(reqs, ranges, by=["domain"]).select(
+            "province", "domain", "hits"),
+    }
+
+
 def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct records by broker time, with a 1-based position."""
     recs = tp.decoded(log_records(spark, data_dir)).select(*tp.RECORD_KEY, "value", "msg_time")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,6 +41,37 @@ def pieces(text: str) -> list[str]:
     return out
 
 
+class PieceMemory:
+    """Ids of texts that are joined from pieces, each encoded on its own.
+
+    Most pieces are common words, whose ids are remembered: those of the recent texts,
+    and those of the texts before them until they fall out of use.
+    """
+
+    def __init__(self):
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def new_ids(self, new: list[str]) -> list[bytes]:
+        """Ids of pieces that aren't remembered."""
+        raise NotImplementedError
+
+    def join(self, split: list[list[str]]) -> list[bytes]:
+        """The ids of every text, as bytes of little-endian unsigned 32-bit integers."""
+        recent, older = self._recent, self._older
+        missing = set().union(*split).difference(recent)
+        recent.update((p, older[p]) for p in missing if p in older)
+        new = [p for p in missing if p not in recent]
+        recent.update(zip(new, self.new_ids(new)))
+        out = [b"".join(map(recent.__getitem__, parts)) for parts in split]
+        for piece in new:
+            if len(piece) > CACHE_LENGTH:
+                del recent[piece]
+        if len(recent) > CACHE_PIECES:
+            self._recent, self._older = {}, recent
+        return out
+
+
 def _byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write bytes: printable ones as they are, the others as
     the characters from U+0100 on, in order."""
@@ -49,61 +81,46 @@ def _byte_letters() -> dict[int, str]:
 
 
 _BYTES = _byte_letters()
-#: A word of Latin letters that a comma or full stop may follow. The tokenizer never
-#: splits the letters and always splits off the mark.
-_PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Words of Latin letters, each with the comma or full stop after it, at most one line
+#: break apart. The tokenizer never splits the letters and always splits at the groups.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN = re.compile(f"( ?{_LETTERS})([.,]?)(?:(\n)({_LETTERS})([.,]?))?")
 
 
-class PieceEncoder:
+class PieceEncoder(PieceMemory):
     """Ids of a byte-level BPE tokenizer.
 
     Such a tokenizer splits a text before every space that a non-space follows, whatever
-    stands around it, so the parts between these places can be encoded on their own.
-    Most parts are common words, whose ids are remembered: those of the recent texts,
-    and those of the texts before them until they fall out of use. The strings of special
-    tokens count as ordinary text.
+    stands around it, so the parts between these places can be encoded on their own. The
+    strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(_BYTES)
-        return np.array([token.id for token in self._model.tokenize(letters)], np.uint32).tobytes()
+    def _word(self, word: str) -> list[int]:
+        if word.isascii():
+            letters = word.replace(" ", _BYTES[32]).replace("\n", _BYTES[10])
+        else:
+            letters = word.encode().decode("latin-1").translate(_BYTES)
+        return [token.id for token in self._model.tokenize(letters)]
 
-    def _learn(self, new: list[str]) -> None:
-        recent, rest = self._recent, []
-        for piece in new:
-            if piece in self._older:
-                recent[piece] = self._older[piece]
-            elif plain := _PLAIN.fullmatch(piece):
-                word, mark = plain.groups()
-                recent[piece] = self._word(word) + (self._word(mark) if mark else b"")
-            else:
-                rest.append(piece)
-        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        recent.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(rest, found))
+    def new_ids(self, new: list[str]) -> list[bytes]:
+        plain = [_PLAIN.fullmatch(piece) for piece in new]
+        rest = iter(self._tokenizer.encode_batch_fast(
+            [piece for piece, match in zip(new, plain) if not match], add_special_tokens=False))
+        return [array("I", [i for part in match.groups() if part for i in self._word(part)] if match
+                      else next(rest).ids).tobytes() for match in plain]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as bytes of little-endian unsigned 32-bit integers."""
-        split = [pieces(text) for text in texts]
-        new = [*set().union(*split).difference(self._recent)]
-        self._learn(new)
-        ids = self._recent.__getitem__
-        out = [b"".join(map(ids, parts)) for parts in split]
-        for piece in new:
-            if len(piece) > CACHE_LENGTH:
-                del self._recent[piece]
-        if len(self._recent) > CACHE_PIECES:
-            self._recent, self._older = {}, self._recent
-        return out
+        return self.join([pieces(text) for text in texts])
 
 
 @lru_cache(maxsize=2)

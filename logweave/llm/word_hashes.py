@@ -62,11 +62,9 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         start = end
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, and the offsets of each row's words.
-
-    Nulls have no words. ``fold_case`` treats A-Z as a-z.
-    """
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column, the start and end of every word in them, and the
+    offsets of each row's words. Nulls have no words."""
     column = pc.fill_null(texts, "").cast(pa.large_string())
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -74,7 +72,8 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     rows = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     low, high = int(rows[0]), int(rows[-1])
     if low == high:
-        return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
+        nothing = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), nothing, nothing, np.zeros(len(column) + 1, np.int64)
     raw = np.frombuffer(data, np.uint8)[low:high]
     rows = rows - low
     inside = ~_SPACE[raw]
@@ -87,9 +86,18 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(first)
-    ends = np.flatnonzero(last) + 1
-    hashes = span_hashes((_FOLDED if fold_case else _CODES)[raw], starts, ends)
-    return hashes, np.searchsorted(starts, rows)
+    return raw, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, rows)
+
+
+def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, and the offsets of each row's words.
+
+    ``fold_case`` treats A-Z as a-z.
+    """
+    raw, starts, ends, offsets = word_spans(texts)
+    if not len(starts):
+        return np.empty(0, np.uint64), offsets
+    return span_hashes((_FOLDED if fold_case else _CODES)[raw], starts, ends), offsets
 
 
 def window_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -200,11 +200,11 @@ def train(texts: list[str], langs: list[str], steps: int = 25, seed: int = 7) ->
 
 def labelled_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, text) of the texts to learn from: about SAMPLE_TEXTS per language."""
-    chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).groupBy(F.col(lang_col).alias("lang"))
-              .agg(F.count("*").alias("n")))
+    docs = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    chosen = docs.groupBy(lang_col).agg(F.count("*").alias("n"))
     # The hash of an id is uniform, so its range tells which share of a language to take.
     share = F.when(F.col("n") <= SAMPLE_TEXTS, 2.0).otherwise(SAMPLE_TEXTS / F.col("n") * 2 - 1)
-    limits = F.broadcast(chosen.select(F.col("lang").alias(lang_col), share.alias("limit")))
+    limits = F.broadcast(chosen.select(lang_col, share.alias("limit")))
     return (docs.join(limits, lang_col).where(F.xxhash64(id_col) / F.lit(2.0 ** 63) <= F.col("limit"))
             .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")))
 

@@ -16,6 +16,8 @@ from logweave.operators.joins import join_dimension
 
 #: Slots for the copies of one text. Each holds at most this share of a hot group.
 SLOTS = 64
+#: Splitters are sampled from this many characters of the texts, so that they stay small.
+PREFIX = 64
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -33,14 +35,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     best = F.min if keep == "smallest" else F.max
     text = F.coalesce(F.col(text_col) if normalise is None else normalise, F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"),
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.substring(text, 1, PREFIX).alias("prefix"),
                        F.pmod(F.xxhash64(id_col), F.lit(SLOTS)).alias("slot"))
-    equal = Window.partitionBy("text", "slot")
+    equal = Window.partitionBy("prefix", "slot", "text")
     with Scratch(docs.sparkSession, "exact-dups") as scratch:
         # The window needs its keys together, which the range partitioning provides:
         # texts are shuffled once.
         found = scratch.save(
-            rows.repartitionByRange("text", "slot")
+            rows.repartitionByRange("prefix", "slot")
             .select("id", F.sha2("text", 256).alias("digest"), best("id").over(equal).alias("best"),
                     F.count("*").over(equal).alias("copies"), F.row_number().over(equal.orderBy("id")).alias("place")),
             "sorted", keep=True)

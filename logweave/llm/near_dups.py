@@ -9,7 +9,7 @@
 3. Classes that agree on a whole band share a bucket. Two sets of Jaccard similarity s
    agree on no band with probability (1 - s^rows)^bands: 5e-6 at 0.75 by default.
 4. Buckets are resolved without listing all their pairs: members are compared with a
-   few pivots, linked members merge, and later rounds compare only members that still
+   pivot, linked members merge, and later rounds compare only members that still
    lie in different components. A pivot leaves its bucket once it was compared with
    every member that could change the outcome, so no link between components is
    missed, whatever the size of the bucket. Each comparison is exact, on full sets.
@@ -29,6 +29,8 @@ from logweave.llm.scratch import Scratch
 from logweave.llm.word_hashes import blocks, mix, window_hashes, word_hashes
 from logweave.operators.joins import join_dimension
 
+#: Rounds in which every bucket has one pivot, before all its stragglers become pivots.
+STAR_ROUNDS = 2
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -117,21 +119,23 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 def _pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare now, and the members that stay for later rounds.
 
-    ``members`` has (bucket, id, n, component). The component with most members in a
-    bucket is its home; pivots are taken from the others, four times as many in each
-    round: most buckets need one or two, and the last few members are settled at once.
+    ``members`` has (bucket, id, n, company, component), where company counts the members
+    of all buckets that an id is in. The original of a group of edited copies has most,
+    so the first pivot of every bucket is the member with most company. After that, the
+    component with most members in a bucket is its home, and pivots come from outside it:
+    one more, then all that are left.
     """
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     home = (sizes.groupBy("bucket")
             .agg(F.max_by("component", F.struct("size", "component")).alias("home"), F.count("*").alias("parts"))
             .where("parts > 1"))
     open_members = members.join(home, "bucket")
-    order = F.xxhash64("id", F.col("bucket") % 4)
-    pivots = (open_members.where("component != home")
-              .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(order)))
-              .where(F.col("place") <= 4 ** turn)
-              .select("bucket", F.col("id").alias("pivot"), F.col("n").alias("pivot_n"),
-                      F.col("component").alias("pivot_component")))
+    pivots = open_members.where("component != home") if turn else open_members
+    if turn < STAR_ROUNDS:
+        order = Window.partitionBy("bucket").orderBy(F.desc("company"), "id")
+        pivots = pivots.withColumn("place", F.row_number().over(order)).where("place = 1")
+    pivots = pivots.select("bucket", F.col("id").alias("pivot"), F.col("n").alias("pivot_n"),
+                           F.col("component").alias("pivot_component"))
     pairs = (open_members.join(pivots, "bucket")
              .where("component != pivot_component AND 100 * least(n, pivot_n) >= 75 * greatest(n, pivot_n)"))
     rest = open_members.select("bucket", "id", "n").join(
@@ -165,15 +169,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "classes")
         filed = classes.select(F.explode("bands").alias("bucket"), F.col("rep").alias("id"), "n")
         shared = scratch.save(
-            filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"), "buckets")
+            filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
         members = scratch.save(join_dimension(filed, shared, "bucket"), "members")
-        candidates = scratch.save(members.select("id").distinct(), "candidates")
+        candidates = scratch.save(members.groupBy("id").agg(F.sum("size").alias("company")), "candidates")
+        members = members.select("bucket", "id", "n")
         sets = scratch.save(
-            join_dimension(source, candidates, "id").select("id", "text").mapInArrow(
+            join_dimension(source, candidates.select("id"), "id").select("id", "text").mapInArrow(
                 lambda batches: _sets(batches, shingle), f"id {kind}, shingles array<long>"), "sets")
 
         links = None
-        labels = candidates.select("id", F.col("id").alias("component"))
+        labels = candidates.select("id", "company", F.col("id").alias("component"))
         turn = 0
         while True:
             pairs, rest = _pairs(members.join(labels, "id"), turn)
@@ -191,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             joined = connected_components(links, scratch)
             labels = scratch.save(
                 candidates.join(joined.withColumnRenamed("node", "id"), "id", "left")
-                .select("id", F.coalesce("component", "id").alias("component")), "labels")
+                .select("id", "company", F.coalesce("component", "id").alias("component")), "labels")
             turn += 1
 
         joined = connected_components(links, scratch).withColumnRenamed("node", "rep")

@@ -12,7 +12,7 @@ from typing import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -68,6 +68,13 @@ def start_batch_word_count(lines: DataFrame, target: str, checkpoint: str,
     return sinks.start_batches(lines, per_batch, checkpoint, trigger=trigger)
 
 
+def interval_word_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The counts that :func:`start_batch_word_count` wrote, one row per interval and
+    word also when an interval's lines came in several micro-batches."""
+    return (sinks.all_batches(spark, target).groupBy("batch_start", "word")
+            .agg(F.sum("count").alias("count")))
+
+
 # --- topics -------------------------------------------------------------------
 
 def start_topic_copy(records: DataFrame, target: str, checkpoint: str,

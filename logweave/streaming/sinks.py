@@ -47,10 +47,11 @@ def start_batches(stream: DataFrame, fn: BatchFn, checkpoint: str, output_mode:
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Writes one batch's rows under ``batch_id=<n>``, replacing only that folder."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(target))
+    """Writes one batch's rows under ``batch_id=<n>``, replacing only that folder.
+
+    A batch without rows leaves an empty table there, so that it counts as the newest.
+    """
+    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
 
 def start_changelog(stream: DataFrame, target: str, checkpoint: str,
@@ -74,11 +75,22 @@ def latest_rows(spark: SparkSession, target: str, keys: Sequence[str],
     return df.groupBy(*keys).agg(last).select(*keys, *[F.col("_l")[c].alias(c) for c in cols])
 
 
+def newest_version(spark: SparkSession, path: str, key: str) -> int:
+    """The largest n with a completely written folder ``<path>/<key>=<n>``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = (s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+    found = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{key}=")), reverse=True)
+    for n in found:
+        if path_exists(spark, f"{path.rstrip('/')}/{key}={n}/_SUCCESS"):
+            return n
+    raise FileNotFoundError(f"no complete {key} folder in {path}")
+
+
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete snapshot, without its batch id."""
-    df = spark.read.parquet(target)
-    newest = df.agg(F.max("batch_id")).scalar()
-    return df.where(F.col("batch_id") == newest).drop("batch_id")
+    """The newest complete snapshot, without its batch id; it may have no rows."""
+    newest = newest_version(spark, target, "batch_id")
+    return spark.read.parquet(f"{target.rstrip('/')}/batch_id={newest}")
 
 
 def register_table(spark: SparkSession, name: str, target: str) -> DataFrame:
@@ -104,20 +116,21 @@ class VersionedState:
         self.schema = schema
 
     def read(self, spark: SparkSession, version: int) -> DataFrame:
-        """Version ``version``; empty when it does not exist (before the first batch)."""
+        """Version ``version``; empty before the first batch. A version that should be
+        there but isn't is an error: going on without it would forget the state."""
+        if version < 0:
+            return spark.createDataFrame([], self.schema)
         path = f"{self.path}/v={version}"
-        if version >= 0 and path_exists(spark, path):
-            return spark.read.schema(self.schema).parquet(path)
-        return spark.createDataFrame([], self.schema)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            raise FileNotFoundError(f"state version {path} is missing or incomplete")
+        return spark.read.schema(self.schema).parquet(path)
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest version."""
-        df = spark.read.parquet(self.path)
-        newest = df.agg(F.max("v")).scalar()
-        return df.where(F.col("v") == newest).drop("v")
+        """The newest version; it may have no rows."""
+        return self.read(spark, newest_version(spark, self.path, "v"))
 
 
 def drain(query: StreamingQuery, timeout_s: float = 600.0) -> None:

@@ -49,15 +49,24 @@ def _positions_frame(spark: SparkSession, positions) -> DataFrame:
     return spark.createDataFrame(rows, "topic string, msg_partition int, offset bigint")
 
 
-def _kafka_offsets(positions: Mapping) -> str:
-    spec: dict = {}
+def kafka_offsets(positions, partitions: Mapping[str, int] | None = None) -> str:
+    """Start positions as Kafka's ``startingOffsets`` text.
+
+    ``positions`` is a mapping or a frame as in :func:`start_positions`. Kafka needs every
+    partition of the subscription: ``partitions`` gives their number per topic, and those
+    without a position start at the earliest offset (-2).
+    """
+    spec: dict = {topic: {str(k): -2 for k in range(n)} for topic, n in (partitions or {}).items()}
+    if isinstance(positions, DataFrame):
+        # One row per partition.
+        positions = {(r["topic"], r["msg_partition"]): r["offset"] for r in positions.collect()}
     for (topic, part), off in dict(positions).items():
         spec.setdefault(topic, {})[str(part)] = int(off)
     return json.dumps(spec)
 
 
 def start_positions(spark: SparkSession, source: tp.TopicSource, start,
-                    saved_at: str) -> DataFrame | None:
+                    saved_at: str) -> DataFrame:
     """The start offset per ``(topic, msg_partition)`` of a file-backed topic.
 
     ``start`` is ``"earliest"`` (no filter), ``"latest"`` (one past the last
@@ -65,13 +74,13 @@ def start_positions(spark: SparkSession, source: tp.TopicSource, start,
     offset}`` or a frame ``(topic, msg_partition, offset)``. The positions are
     saved under ``saved_at`` (inside the query's checkpoint) the first time, and
     the saved ones are used on every restart, so saved progress wins over a
-    changed ``start``. Partitions not listed start at the earliest offset.
+    changed ``start``. "earliest" is saved as a table without rows. Partitions not listed start at the earliest offset.
     """
     if path_exists(spark, saved_at):
         return spark.read.parquet(saved_at)
     if start == "earliest":
-        return None
-    if start == "latest":
+        current = _positions_frame(spark, {})
+    elif start == "latest":
         current = tp.read_records(spark, source).groupBy("topic", "msg_partition").agg(
             (F.max("msg_offset") + 1).alias("offset"))
     else:
@@ -82,11 +91,12 @@ def start_positions(spark: SparkSession, source: tp.TopicSource, start,
 
 def topic_stream(spark: SparkSession, source: tp.TopicSource,
                  topics: Sequence[str] | None = None, start="earliest",
-                 max_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
+                 max_per_batch: int | None = None, checkpoint: str | None = None,
+                 partitions: Mapping[str, int] | None = None) -> DataFrame:
     """Records of the chosen topics as a stream with the record columns.
 
     Kafka: ``subscribe`` to the topics, ``startingOffsets`` from ``start``
-    (only used on the first start; the checkpoint's offsets win afterwards)
+    (with the number of ``partitions`` per topic; only used on the first start; the checkpoint's offsets win afterwards)
     and ``maxOffsetsPerTrigger`` as the per-batch cap. File-backed topics: one
     record file per batch at most when a cap is given (files are written as
     segments no larger than the cap), and start positions applied as a
@@ -99,10 +109,10 @@ def topic_stream(spark: SparkSession, source: tp.TopicSource,
             reader = reader.option("subscribe", ",".join(topics))
         else:
             reader = reader.option("subscribePattern", ".*")
-        if start in ("earliest", "latest"):
+        if isinstance(start, str):
             reader = reader.option("startingOffsets", start)
         else:
-            reader = reader.option("startingOffsets", _kafka_offsets(start))
+            reader = reader.option("startingOffsets", kafka_offsets(start, partitions))
         if max_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", max_per_batch)
         for k, v in source.options.items():
@@ -112,26 +122,22 @@ def topic_stream(spark: SparkSession, source: tp.TopicSource,
     stream = file_stream(spark, source.path, tp.RECORD_SCHEMA, files)
     if topics:
         stream = stream.where(F.col("topic").isin(list(topics)))
-    if start != "earliest" or checkpoint:
+    if not isinstance(start, str) or start != "earliest" or checkpoint:
         if checkpoint is None:
             raise ValueError("start positions on a file-backed topic need a checkpoint")
         positions = start_positions(spark, source, start, checkpoint.rstrip("/") + "/start")
-        if positions is not None:
-            stream = (stream.join(F.broadcast(positions), ["topic", "msg_partition"], "left")
-                      .where(F.col("offset").isNull() | (F.col("msg_offset") >= F.col("offset")))
-                      .drop("offset"))
+        stream = (stream.join(F.broadcast(positions), ["topic", "msg_partition"], "left")
+                  .where(F.col("offset").isNull() | (F.col("msg_offset") >= F.col("offset")))
+                  .drop("offset"))
     return stream
 
 
-def distinct_records(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drops redelivered copies of a record.
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """Drops redelivered copies of a record, however late they come.
 
-    Copies share ``(topic, msg_partition, msg_offset)`` and broker time, so a
-    de-duplication keyed on them only needs to remember keys for ``delay`` of
-    broker time; state stays bounded however long the stream runs. Records
-    whose broker time is more than ``delay`` behind the newest one seen count
-    as late and are dropped, so ``delay`` must exceed the lag between
-    partitions. A Kafka subscription never delivers an offset twice and does
-    not need this step.
+    Copies share ``(topic, msg_partition, msg_offset)``. The keys of all records stay in
+    the state store, so a partition may lag behind the others by any time without losing
+    records. The state grows with the topic; a Kafka subscription never delivers an
+    offset twice and should skip this step.
     """
-    return stream.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(tp.RECORD_KEY)
+    return stream.dropDuplicates(tp.RECORD_KEY)

@@ -8,11 +8,13 @@
    for certain. Large sets need one or two rounds instead of one per coordinate.
 3. Classes that agree on a whole band share a bucket. Two sets of Jaccard similarity s
    agree on no band with probability (1 - s^rows)^bands: 5e-6 at 0.75 by default.
-4. Buckets are resolved without listing all their pairs: members are compared with a
-   pivot, linked members merge, and later rounds compare only members that still
-   lie in different components. A pivot leaves its bucket once it was compared with
-   every member that could change the outcome, so no link between components is
-   missed, whatever the size of the bucket. Each comparison is exact, on full sets.
+4. Buckets are resolved without listing their pairs. Every member is compared with one
+   pivot of its bucket, and linked members merge. Members that still lie apart are
+   compared only when they could be similar: what they have in common lies in the
+   pivot's set or is new to it, the first is bounded by what each shares with the pivot,
+   and the rest must show up as shared new shingles. Edited copies of one text share
+   few of those, so a large group costs little more than its size, and no link between
+   members of a bucket is missed. Links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
@@ -29,8 +31,6 @@ from logweave.llm.scratch import Scratch
 from logweave.llm.word_hashes import blocks, mix, window_hashes, word_hashes
 from logweave.operators.joins import join_dimension
 
-#: Rounds in which every bucket has one pivot, before all its stragglers become pivots.
-STAR_ROUNDS = 2
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -116,31 +116,65 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             ], ["id", "shingles"])
 
 
-def _pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare now, and the members that stay for later rounds.
+def _stars(members: DataFrame, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every member beside the pivot of each of its buckets: (pivot, id, pivot_n, n, common,
+    new), where common counts shared shingles and new has those that the pivot lacks.
 
-    ``members`` has (bucket, id, n, company, component), where company counts the members
-    of all buckets that an id is in. The original of a group of edited copies has most,
-    so the first pivot of every bucket is the member with most company. After that, the
-    component with most members in a bucket is its home, and pivots come from outside it:
-    one more, then all that are left.
+    The original of a group of edited copies shares buckets with most others, so the pivot
+    is the member with most company.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    home = (sizes.groupBy("bucket")
-            .agg(F.max_by("component", F.struct("size", "component")).alias("home"), F.count("*").alias("parts"))
-            .where("parts > 1"))
-    open_members = members.join(home, "bucket")
-    pivots = open_members.where("component != home") if turn else open_members
-    if turn < STAR_ROUNDS:
-        order = Window.partitionBy("bucket").orderBy(F.desc("company"), "id")
-        pivots = pivots.withColumn("place", F.row_number().over(order)).where("place = 1")
-    pivots = pivots.select("bucket", F.col("id").alias("pivot"), F.col("n").alias("pivot_n"),
-                           F.col("component").alias("pivot_component"))
-    pairs = (open_members.join(pivots, "bucket")
-             .where("component != pivot_component AND 100 * least(n, pivot_n) >= 75 * greatest(n, pivot_n)"))
-    rest = open_members.select("bucket", "id", "n").join(
-        pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
-    return (pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), rest)
+    pivots = (members.join(candidates, "id").groupBy("bucket")
+              .agg(F.max_by("id", F.struct("company", "id")).alias("pivot")))
+    pairs = members.join(pivots, "bucket").where("id != pivot").select("pivot", "id").distinct()
+    new = F.array_except("member.shingles", "centre.shingles")
+    return (pairs.join(sets.alias("centre"), F.col("pivot") == F.col("centre.id"))
+            .join(sets.alias("member"), pairs["id"] == F.col("member.id"))
+            .select("pivot", pairs["id"], F.size("centre.shingles").alias("pivot_n"),
+                    F.size("member.shingles").alias("n"), new.alias("new"))
+            .withColumn("common", F.col("n") - F.size("new")))
+
+
+def _apart(stars: DataFrame, joined: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of members of one star that lie in different components and could be similar.
+
+    Similar sets of n and m shingles have at least need = percent * (n + m) / (100 + percent)
+    in common. Of these, at most the smaller ``common`` lie in the pivot's set.
+    """
+    placed = (stars.join(joined.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    split = placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    # A similar set shares at least percent * n / 100 shingles. So many of them must be new to
+    # the pivot that one is found without the last ``spare`` new shingles of either set.
+    spare = F.greatest(F.lit(0), F.ceil(percent * F.col("n") / 100) - F.col("common") - 1).cast("int")
+    open_stars = scratch.save(
+        placed.join(split.where("low < high").select("pivot"), "pivot").withColumn("spare", spare), "open")
+
+    news = scratch.save(open_stars.select(
+        "pivot", "id", "n", "common", "spare", "component",
+        F.explode(F.slice("new", F.lit(1), F.size("new") - F.col("spare"))).alias("shingle")), "news")
+    shared = (news.groupBy("pivot", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("pivot", "shingle"))
+    news = scratch.save(news.join(shared, ["pivot", "shingle"]), "shared")
+    need = f"{percent} * (x.n + y.n) <= {100 + percent} *"
+    differ = f"x.component != y.component AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+    x, y = news.alias("x"), news.alias("y")
+    by_new = (x.join(y, F.expr(f"x.pivot = y.pivot AND x.shingle = y.shingle AND x.id < y.id AND {differ}"))
+              .groupBy("x.pivot", F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+              .agg(F.count("*").alias("found"), F.first(F.expr(
+                  f"{percent} * (x.n + y.n) - {100 + percent} * (least(x.common, y.common) + greatest(x.spare, y.spare))"
+              )).alias("missing"))
+              .where(f"{100 + percent} * found >= missing").select("a", "b"))
+
+    # Pairs that may have enough in common inside the pivot's set alone. One of the two isn't
+    # similar to the pivot, so the other is smaller than the pivot, within a range of sizes.
+    most = F.floor((100 + percent) * F.col("common") / percent).cast("int") - F.col("n")
+    least = F.ceil(percent * F.col("n") / 100).cast("int")
+    sizes = (open_stars.drop("new").where(f"100 * common < {percent} * (n + pivot_n - common)")
+             .where(most >= least).withColumn("size", F.explode(F.sequence(least, most))))
+    x, y = sizes.alias("x"), open_stars.drop("new").alias("y")
+    inside = (x.join(y, F.expr(f"x.pivot = y.pivot AND x.size = y.n AND {differ} AND {need} least(x.common, y.common)"))
+              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+    return by_new.union(inside).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -167,39 +201,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             signed.where("n > 0").groupBy("key1", "key2", "n")
             .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.min_by("bands", "id").alias("bands")),
             "classes")
-        filed = classes.select(F.explode("bands").alias("bucket"), F.col("rep").alias("id"), "n")
+        filed = classes.select(F.explode("bands").alias("bucket"), F.col("rep").alias("id"))
         shared = scratch.save(
             filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
         members = scratch.save(join_dimension(filed, shared, "bucket"), "members")
         candidates = scratch.save(members.groupBy("id").agg(F.sum("size").alias("company")), "candidates")
-        members = members.select("bucket", "id", "n")
         sets = scratch.save(
             join_dimension(source, candidates.select("id"), "id").select("id", "text").mapInArrow(
                 lambda batches: _sets(batches, shingle), f"id {kind}, shingles array<long>"), "sets")
 
-        links = None
-        labels = candidates.select("id", "company", F.col("id").alias("component"))
-        turn = 0
-        while True:
-            pairs, rest = _pairs(members.join(labels, "id"), turn)
-            pairs = scratch.save(pairs, "pairs")
-            common = F.size(F.array_intersect("left.shingles", "right.shingles"))
-            union = F.size("left.shingles") + F.size("right.shingles") - common
-            found = (pairs.join(sets.alias("left"), F.col("a") == F.col("left.id"))
-                     .join(sets.alias("right"), F.col("b") == F.col("right.id"))
-                     .where(100 * common >= percent * union).select("a", "b"))
-            found = scratch.save(found, "found")
-            links = found if links is None else links.union(found)
-            members = scratch.save(rest, "rest")
-            if members.isEmpty():
-                break
-            joined = connected_components(links, scratch)
-            labels = scratch.save(
-                candidates.join(joined.withColumnRenamed("node", "id"), "id", "left")
-                .select("id", "company", F.coalesce("component", "id").alias("component")), "labels")
-            turn += 1
-
-        joined = connected_components(links, scratch).withColumnRenamed("node", "rep")
+        stars = scratch.save(_stars(members, candidates, sets), "stars")
+        links = (stars.where(f"100 * common >= {percent} * (n + pivot_n - common)")
+                 .select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+        pairs = scratch.save(_apart(stars, connected_components(links, scratch), percent, scratch), "pairs")
+        common = F.size(F.array_intersect("left.shingles", "right.shingles"))
+        union = F.size("left.shingles") + F.size("right.shingles") - common
+        found = (pairs.join(sets.alias("left"), F.col("a") == F.col("left.id"))
+                 .join(sets.alias("right"), F.col("b") == F.col("right.id"))
+                 .where(100 * common >= percent * union).select("a", "b"))
+        joined = connected_components(links.union(found), scratch).withColumnRenamed("node", "rep")
         labelled = classes.select("key1", "key2", "n", "rep").join(joined, "rep", "left")
         groups = labelled.select("key1", "key2", "n", F.coalesce("component", "rep").alias("component"))
         return scratch.save(

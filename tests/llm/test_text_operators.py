@@ -59,23 +59,47 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def test_near_duplicates_equal_all_pairs(docs, corpus):
+def _near_groups(texts: dict[int, str | None]) -> tuple[dict[int, int], dict[int, int]]:
+    """Set size and smallest reachable id of every text, from comparing all pairs."""
     def shingles(text):
         words = [w.lower() for w in _words(text)]
         return {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
-    sets = {i: shingles(t) for i, t in corpus.items()}
-    group = {i: i for i in corpus}
-    for _ in corpus:
-        for a in corpus:
-            for b in corpus:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a in texts for b in texts
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in texts}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: len(s) for i, s in sets.items()}, group
+
+
+def test_near_duplicates_equal_all_pairs(docs, corpus):
+    sizes, group = _near_groups(corpus)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in corpus}
+    assert got == {i: (sizes[i], group[i], group[i] == i) for i in corpus}
     assert group[11] == 8  # the edited copy
 
 
+def test_near_duplicates_among_edited_copies(spark):
+    """Copies with changed, added and cut words, and copies of those: many share buckets
+    with the original without being similar to it, but are similar to each other."""
+    draw, texts = random.Random(8), [_prose(120).split()]
+    for _ in range(150):
+        words = list(draw.choice(texts[:20]))
+        for _ in range(draw.randint(1, 5)):
+            words[draw.randrange(len(words))] = draw.choice(WORDS)
+        cut = draw.choice([0, 0, 5, 15])
+        texts.append(words[cut:] + draw.choices(WORDS, k=draw.choice([0, 0, 8])))
+    texts = {i: " ".join(words) for i, words in enumerate(draw.sample(texts, len(texts)))}
+    _, group = _near_groups(texts)
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+    assert 1 < len(set(group.values())) < len(texts)
+
+
 def test_exact_duplicates_equal_grouping(docs, corpus):
     got = {r["doc_id"]: r for r in exact_duplicates(docs, keep="largest").collect()}
     for i, text in corpus.items():

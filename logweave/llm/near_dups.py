@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
@@ -143,27 +143,27 @@ def _apart(stars: DataFrame, joined: DataFrame, percent: int, scratch: Scratch)
     placed = (stars.join(joined.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    # A similar set shares at least percent * n / 100 shingles. So many of them must be new to
-    # the pivot that one is found without the last ``spare`` new shingles of either set.
-    spare = F.greatest(F.lit(0), F.ceil(percent * F.col("n") / 100) - F.col("common") - 1).cast("int")
-    open_stars = scratch.save(
-        placed.join(split.where("low < high").select("pivot"), "pivot").withColumn("spare", spare), "open")
+    open_stars = scratch.save(placed.join(split.where("low < high").select("pivot"), "pivot"), "open")
 
+    # Of the new shingles that a pair shares, all others are at least as frequent in the star
+    # as the rarest. ``left`` counts those of a set from each shingle on, so at the rarest one
+    # both sets must have enough left. Frequent shingles, which many share, seldom do.
     news = scratch.save(open_stars.select(
-        "pivot", "id", "n", "common", "spare", "component",
-        F.explode(F.slice("new", F.lit(1), F.size("new") - F.col("spare"))).alias("shingle")), "news")
-    shared = (news.groupBy("pivot", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").select("pivot", "shingle"))
-    news = scratch.save(news.join(shared, ["pivot", "shingle"]), "shared")
+        "pivot", "id", "n", "common", "component", F.explode("new").alias("shingle")), "news")
+    shared = (news.groupBy("pivot", "shingle")
+              .agg(F.count("*").alias("owners"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("pivot", "shingle", "owners"))
+    order = Window.partitionBy("pivot", "id").orderBy(F.desc("owners"), F.desc("shingle"))
+    news = scratch.save(news.join(shared, ["pivot", "shingle"]).withColumn("left", F.row_number().over(order))
+                        .where(f"100 * (left + common) >= {percent} * n"), "shared")
     need = f"{percent} * (x.n + y.n) <= {100 + percent} *"
     differ = f"x.component != y.component AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    x, y = news.alias("x"), news.alias("y")
-    by_new = (x.join(y, F.expr(f"x.pivot = y.pivot AND x.shingle = y.shingle AND x.id < y.id AND {differ}"))
-              .groupBy("x.pivot", F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-              .agg(F.count("*").alias("found"), F.first(F.expr(
-                  f"{percent} * (x.n + y.n) - {100 + percent} * (least(x.common, y.common) + greatest(x.spare, y.spare))"
-              )).alias("missing"))
-              .where(f"{100 + percent} * found >= missing").select("a", "b"))
+    # x is the smaller set, whose partners are at least as large.
+    x, y = news.where(f"{100 + percent} * (left + common) >= {2 * percent} * n").alias("x"), news.alias("y")
+    by_new = (x.join(y, F.expr(
+        f"x.pivot = y.pivot AND x.shingle = y.shingle AND x.n <= y.n AND {differ} "
+        f"AND {need} (least(x.left, y.left) + least(x.common, y.common))"))
+              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
     # Pairs that may have enough in common inside the pivot's set alone. One of the two isn't
     # similar to the pivot, so the other is smaller than the pivot, within a range of sizes.

@@ -16,10 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import BLOCK_CHARS, PieceMemory, pieces
+from logweave.llm.tokens import PieceMemory, blocks_of_texts
 
 #: How pieces write a space.
 SPACE = "▁"
@@ -93,10 +94,9 @@ class PieceCodec(PieceMemory):
             out.append(array("I", ids).tobytes())
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text, as bytes of little-endian unsigned 32-bit integers."""
-        split = [pieces(" " + text)[0 if text[:1].isspace() else 1:] if text else [] for text in texts]
-        return self.join(split)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.fill_null("")
+        return super().encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, np.uint32).tolist())).decode()[1:]
@@ -115,14 +115,9 @@ def model_path(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 def _with_ids(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        start = chars = 0
-        for k, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars >= BLOCK_CHARS or k == len(texts):
-                ids = codec(model).encode(texts[start:k])
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:k], pa.array(ids, pa.binary())], ["row", "ids"])
-                start, chars = k, 0
+        for block in blocks_of_texts(batch):
+            ids = [x.tobytes() for x in codec(model).encode(block.column(1))]
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(ids, pa.binary())], ["row", "ids"])
 
 
 def _with_text(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:

@@ -90,8 +90,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     sample = (source.where("text IS NOT NULL")
               .select(F.xxhash64("id").alias("order"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
               .orderBy("order", "text").limit(SAMPLE_DOCS).collect())
-    ids = encoder(tokenizer).encode([row["text"] for row in sample])
-    dictionary = train_dictionary([np.frombuffer(x, np.uint32).astype(width).tobytes() for x in ids])
+    ids = encoder(tokenizer).encode(pa.array([row["text"] for row in sample], pa.string()))
+    dictionary = train_dictionary([x.astype(width).tobytes() for x in ids])
     (source.repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(lambda batches: _segments(batches, tokenizer, end_id, width, dictionary, arrow_kind),
                  f"shard int, start long, n_tokens long, first_id {kind}, last_id {kind}, doc_ids array<{kind}>, "

@@ -10,13 +10,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces whose ids a Python worker remembers as recent ones, as many again as older
 #: ones, and the longest such piece in characters.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 500_000
 CACHE_LENGTH = 48
-#: Texts are encoded in blocks of about this many characters.
-BLOCK_CHARS = 2_000_000
+#: Texts are encoded in blocks of about this many bytes.
+BLOCK_BYTES = 16 << 20
+#: Marks the places where texts are cut. Texts that hold it themselves aren't cut.
+CUT = "\0"
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -24,28 +27,28 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_ODD_SPACE = re.compile(r" (?:\s|\Z)")
+def blocks_of_texts(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """A batch in slices whose texts have about BLOCK_BYTES each."""
+    block = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
 
 
-def pieces(text: str) -> list[str]:
-    """A text cut before every space that a non-space follows."""
-    first, *rest = text.split(" ")
-    if not _ODD_SPACE.search(text):
-        return [first, *[" " + part for part in rest]]
-    out = [first]
-    for part in rest:
-        if part and not part[0].isspace():
-            out.append(" " + part)
-        else:
-            out[-1] += " " + part
-    return out
+def _gather(values: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` that ``index`` names, one after another, and where each
+    begins and the last ends; run k of ``values`` has ``lengths[k]`` items."""
+    starts = np.cumsum(lengths) - lengths
+    ends = np.concatenate([[0], np.cumsum(lengths[index])])
+    place = np.repeat(starts[index] - ends[:-1], lengths[index]) + np.arange(ends[-1])
+    return values[place], ends
 
 
 class PieceMemory:
     """Ids of texts that are joined from pieces, each encoded on its own.
 
-    Most pieces are common words, whose ids are remembered: those of the recent texts,
-    and those of the texts before them until they fall out of use.
+    Texts are cut between a letter, digit or sign and the space after it. Most pieces are
+    common words, whose ids are remembered: those of the recent texts, and those of the
+    texts before them until they fall out of use.
     """
 
     def __init__(self):
@@ -56,14 +59,18 @@ class PieceMemory:
         """Ids of pieces that aren't remembered."""
         raise NotImplementedError
 
-    def join(self, split: list[list[str]]) -> list[bytes]:
-        """The ids of every text, as bytes of little-endian unsigned 32-bit integers."""
+    def cut_further(self, pieces: pa.Array) -> pa.Array:
+        """Pieces with CUT at more places where they may be cut."""
+        return pieces
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces."""
         recent, older = self._recent, self._older
-        missing = set().union(*split).difference(recent)
+        missing = [p for p in pieces if p not in recent]
         recent.update((p, older[p]) for p in missing if p in older)
         new = [p for p in missing if p not in recent]
         recent.update(zip(new, self.new_ids(new)))
-        out = [b"".join(map(recent.__getitem__, parts)) for parts in split]
+        out = [recent[p] for p in pieces]
         for piece in new:
             if len(piece) > CACHE_LENGTH:
                 del recent[piece]
@@ -71,6 +78,32 @@ class PieceMemory:
             self._recent, self._older = {}, recent
         return out
 
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text as unsigned 32-bit integers; null texts are empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring(texts, CUT)
+        odd = pc.match_substring_regex(texts, r" (?:[^\p{L}\p{N}\p{P}\p{S}]|\z)")
+        cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", CUT + " ")
+        if pc.any(odd).as_py():
+            careful = pc.replace_substring_regex(texts.filter(odd), r"([\p{L}\p{N}\p{P}\p{S}]) ", rf"\1{CUT} ")
+            cut = pc.if_else(whole, "", pc.replace_with_mask(cut, odd, careful))
+        split = pc.split_pattern(cut, CUT)
+        words = split.flatten().dictionary_encode()
+        parts = pc.split_pattern(self.cut_further(words.dictionary), CUT)
+        atoms = parts.flatten().dictionary_encode()
+
+        # One long string becomes Python text much faster than many short ones.
+        all_atoms = pa.ListArray.from_arrays(pa.array([0, len(atoms.dictionary)], pa.int32()), atoms.dictionary)
+        found = self._ids(pc.binary_join(all_atoms, CUT)[0].as_py().split(CUT))
+        ids, lengths = np.frombuffer(b"".join(found), np.uint32), np.array([len(x) // 4 for x in found], np.int64)
+        ids, ends = _gather(ids, lengths, atoms.indices.to_numpy())
+        ids, ends = _gather(ids, np.diff(ends[parts.offsets.to_numpy()]), words.indices.to_numpy())
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        out = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            out[k] = np.frombuffer(self.new_ids([texts[k].as_py()])[0], np.uint32)
+        return out
+
 
 def _byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write bytes: printable ones as they are, the others as
@@ -81,17 +114,16 @@ def _byte_letters() -> dict[int, str]:
 
 
 _BYTES = _byte_letters()
-#: Words of Latin letters, each with the comma or full stop after it, at most one line
-#: break apart. The tokenizer never splits the letters and always splits at the groups.
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_PLAIN = re.compile(f"( ?{_LETTERS})([.,]?)(?:(\n)({_LETTERS})([.,]?))?")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 class PieceEncoder(PieceMemory):
     """Ids of a byte-level BPE tokenizer.
 
-    Such a tokenizer splits a text before every space that a non-space follows, whatever
-    stands around it, so the parts between these places can be encoded on their own. The
+    Such a tokenizer splits a text where a space follows a non-space, between a
+    letter and a sign or digit, and on both sides of a lone line break, whatever stands
+    around these places. So the parts between them can be encoded on their own. The
     strings of special tokens count as ordinary text.
     """
 
@@ -104,23 +136,23 @@ class PieceEncoder(PieceMemory):
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
-    def _word(self, word: str) -> list[int]:
+    def cut_further(self, pieces: pa.Array) -> pa.Array:
+        lines = pc.replace_substring_regex(pieces, r"([!-~À-ÿ])(\n)([!-~À-ÿ])", rf"\1{CUT}\2{CUT}\3")
+        return pc.replace_substring_regex(lines, rf"([{_LETTERS}])([!-@\[-`{{-~])", rf"\1{CUT}\2")
+
+    def _word(self, word: str) -> bytes:
+        """Ids of letters with or without a space before them, which are never split."""
         if word.isascii():
-            letters = word.replace(" ", _BYTES[32]).replace("\n", _BYTES[10])
+            letters = word.replace(" ", _BYTES[32])
         else:
             letters = word.encode().decode("latin-1").translate(_BYTES)
-        return [token.id for token in self._model.tokenize(letters)]
+        return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
 
     def new_ids(self, new: list[str]) -> list[bytes]:
-        plain = [_PLAIN.fullmatch(piece) for piece in new]
+        words = [_WORD.fullmatch(piece) for piece in new]
         rest = iter(self._tokenizer.encode_batch_fast(
-            [piece for piece, match in zip(new, plain) if not match], add_special_tokens=False))
-        return [array("I", [i for part in match.groups() if part for i in self._word(part)] if match
-                      else next(rest).ids).tobytes() for match in plain]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text, as bytes of little-endian unsigned 32-bit integers."""
-        return self.join([pieces(text) for text in texts])
+            [piece for piece, word in zip(new, words) if not word], add_special_tokens=False))
+        return [self._word(piece) if word else array("I", next(rest).ids).tobytes() for piece, word in zip(new, words)]
 
 
 @lru_cache(maxsize=2)
@@ -134,13 +166,7 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None = N
 
     Null texts are empty; ``end_id`` is appended to every text.
     """
-    end = b"" if end_id is None else np.array([end_id], np.uint32).tobytes()
-    encode = encoder(path).encode
+    end = np.array([] if end_id is None else [end_id], np.uint32)
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        start = chars = 0
-        for k, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars >= BLOCK_CHARS or k == len(texts):
-                yield batch.column(0)[start:k], [np.frombuffer(x + end, np.uint32) for x in encode(texts[start:k])]
-                start, chars = k, 0
+        for block in blocks_of_texts(batch):
+            yield block.column(0), [np.concatenate([ids, end]) for ids in encoder(path).encode(block.column(1))]

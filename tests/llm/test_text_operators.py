@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,11 +19,11 @@ from logweave.llm.language_id import identify_languages, train
 from logweave.llm.licenses import find_licenses
 from logweave.llm.near_dups import near_duplicates
 from logweave.llm.packing import pack_documents
-from logweave.llm.piece_codec import decode_texts, encode_texts, model_path
+from logweave.llm.piece_codec import codec, decode_texts, encode_texts, model_path
 from logweave.llm.quality import quality_verdicts
 from logweave.llm.repeats import remove_repeats
 from logweave.llm.token_store import read_tokens, write_tokens
-from logweave.llm.tokens import tokenizer_path
+from logweave.llm.tokens import encoder, tokenizer_path
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choices("abcdefghij", k=RNG.randint(2, 7))) for _ in range(400)]
@@ -156,6 +157,17 @@ def test_token_store_and_packing_equal_direct_encoding(spark, docs, corpus, tmp_
         assert [a for a, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_cut_texts_get_the_ids_of_whole_ones():
+    """Made-up mixes of spaces, line breaks, signs and letters, NUL included."""
+    bits = [" ", " ", "  ", "\n", "\t", "\r\n", "\x85", "\0", "\u180e", "a", "The", "é", "ß", "中", "²", "23", ".", ",",
+            "'s", "$", "×", "🙂", "▁", "<|endoftext|>"]
+    texts = ["".join(RNG.choices(bits, k=RNG.randint(0, 30))) for _ in range(3000)]
+    tokens, pieces = encoder(tokenizer_path()), codec(model_path())
+    for text, ids, piece_ids in zip(texts, tokens.encode(pa.array(texts)), pieces.encode(pa.array(texts))):
+        assert ids.tobytes() == tokens.new_ids([text])[0]
+        assert piece_ids.tobytes() == (pieces.new_ids([" " + text])[0] if text else b"")
+
+
 def test_pieces_decode_to_the_same_text(docs, corpus):
     back = decode_texts(encode_texts(docs, model_path()), model_path())
     assert {r["doc_id"]: r["text"] for r in back.collect()} == {i: t or "" for i, t in corpus.items()}
@@ -170,7 +182,6 @@ def test_languages_follow_their_words(docs):
                                  "doc_id int, text string")
     got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(rows, model).collect()}
     assert got == {1: "aa", 2: "bb", 3: "und", 4: "und"}
-    import pyarrow as pa
     mixed, _ = model.word_probabilities(pa.array(["kamu kari kalo kari brenst strent drunst brenst"]))
     assert [model.labels[k] for k in mixed.argmax(axis=1)] == ["aa"] * 4 + ["bb"] * 4
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 300, 600
 WEIGHTS = 1 << 18
 GRAMS = (2, 3, 4)
 UNKNOWN = "und"
+#: Texts are labelled in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 18
 _SEGMENT = 64
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
@@ -216,11 +219,13 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return train([text for _, text in rows], [lang for lang, _ in rows])
 
 
-def _predictions(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _predictions(batches: Iterator[pa.RecordBatch], model, text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in blocks(batch.column(1), 1 << 20):
-            langs, scores = model.value.predict(batch.column(1)[start:end])
-            yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], pa.array(langs), pa.array(scores)],
+        rows, has_letters = batch.columns
+        texts = rows.field(text_col)
+        for start, end in blocks(texts, BLOCK_BYTES):
+            langs, scores = model.value.predict(pc.if_else(has_letters[start:end], texts[start:end], None))
+            yield pa.RecordBatch.from_arrays([rows[start:end], pa.array(langs), pa.array(scores)],
                                              ["row", "lang_pred", "score"])
 
 
@@ -230,9 +235,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Null texts and texts without a letter get UNKNOWN and 0. Only the text is read for
     the prediction. Columns that already have these names are replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).rlike(r"\p{L}").alias("has_letters"))
     schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    out = rows.mapInArrow(lambda batches: _predictions(batches, shared), schema)
+    out = rows.mapInArrow(lambda batches: _predictions(batches, shared, text_col), schema)
     return out.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")),
                       "lang_pred", "score")

@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 
 #: Pieces whose ids a Python worker remembers as recent ones, as many again as older
 #: ones, and the longest such piece in characters.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 150_000
 CACHE_LENGTH = 48
 #: Texts are encoded in blocks of about this many bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Marks the places where texts are cut. Texts that hold it themselves aren't cut.
 CUT = "\0"
 

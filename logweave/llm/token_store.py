@@ -87,8 +87,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     arrow_kind = source.select("id").limit(0).toArrow().schema.field("id").type
     small = encoder(tokenizer).vocabulary_size <= 1 << 16 and (end_id or 0) < 1 << 16
     width = "<u2" if small else "<u4"
-    sample = (source.where("text IS NOT NULL")
-              .select(F.xxhash64("id").alias("order"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    # The last hash is found first, so that tasks send few texts to the driver, not SAMPLE_DOCS each.
+    order = F.xxhash64("id").alias("order")
+    last = source.select(order).orderBy("order").limit(SAMPLE_DOCS).agg(F.max("order")).first()[0]
+    sample = (source.select(order, F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .where((F.col("order") <= F.lit(last)) & F.col("text").isNotNull())
               .orderBy("order", "text").limit(SAMPLE_DOCS).collect())
     ids = encoder(tokenizer).encode(pa.array([row["text"] for row in sample], pa.string()))
     dictionary = train_dictionary([x.astype(width).tobytes() for x in ids])

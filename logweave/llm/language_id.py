@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -224,8 +223,10 @@ def _predictions(batches: Iterator[pa.RecordBatch], model, text_col: str) -> Ite
         rows, has_letters = batch.columns
         texts = rows.field(text_col)
         for start, end in blocks(texts, BLOCK_BYTES):
-            langs, scores = model.value.predict(pc.if_else(has_letters[start:end], texts[start:end], None))
-            yield pa.RecordBatch.from_arrays([rows[start:end], pa.array(langs), pa.array(scores)],
+            langs, scores = model.value.predict(texts[start:end])
+            letters = np.array([bool(x) for x in has_letters[start:end].to_pylist()])
+            langs = [lang if known else UNKNOWN for lang, known in zip(langs, letters)]
+            yield pa.RecordBatch.from_arrays([rows[start:end], pa.array(langs), pa.array(scores * letters)],
                                              ["row", "lang_pred", "score"])
 
 

@@ -182,6 +182,11 @@ def test_languages_follow_their_words(docs):
                                  "doc_id int, text string")
     got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(rows, model).collect()}
     assert got == {1: "aa", 2: "bb", 3: "und", 4: "und"}
+    # More text than is labelled at once.
+    long = spark.createDataFrame([(k, "kamu kari kalo " * 4000) for k in range(20)] + [(20, None), (21, "12 " * 90000)],
+                                 "doc_id int, text string").coalesce(1)
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(long, model).collect()}
+    assert got == {k: "aa" if k < 20 else "und" for k in range(22)}
     mixed, _ = model.word_probabilities(pa.array(["kamu kari kalo kari brenst strent drunst brenst"]))
     assert [model.labels[k] for k in mixed.argmax(axis=1)] == ["aa"] * 4 + ["bb"] * 4
 

@@ -16,6 +16,7 @@ from logweave.llm.language_id import UNKNOWN, fit_language_model, identify_langu
 from logweave.llm.near_dups import near_duplicates
 from logweave.llm.packing import pack_documents
 from logweave.llm.repeats import remove_repeats
+from logweave.llm.scratch import Scratch
 from logweave.llm.tokens import tokenizer_path
 from logweave.operators.joins import join_dimension
 from logweave.session import table_path, work_dir
@@ -31,25 +32,48 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents that a verdict table with ``doc_id`` and ``kept`` keeps."""
-    return join_dimension(docs, verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` with ``row``, a number for every row. Ids may repeat, so rows are told apart by it.
+
+    The numbers are written down with the rows, as they could differ when computed again.
+    """
+    return scratch.save(docs.withColumn("row", F.monotonically_increasing_id()), "numbered", keep=True)
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """``rows`` with only one row of every group, the one with the smallest ``doc_id``.
+
+    ``groups`` has every ``row`` and the smallest row of its ``group``.
+    """
+    others = groups.where(F.col("row") != F.col("group")).select("row", "group")
+    members = others.union(others.select(F.col("group").alias("row"), "group").distinct())
+    placed = scratch.save(join_dimension(rows.select("row", "doc_id"), members, "row"), "members", keep=True)
+    # Null ids come last.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = placed.groupBy("group").agg(F.min(order)["row"].alias("row")).select("row")
+    extra = join_dimension(placed.select("row"), first, "row", "left_anti")
+    return join_dimension(rows, extra, "row", "left_anti").drop("row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_duplicates(docs))
+    with Scratch(spark, "exact-copies") as scratch:
+        rows = _numbered(docs, scratch)
+        return _one_of_each(rows, exact_duplicates(rows, "row").withColumnRenamed("keep_id", "group"), scratch)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    return _without(docs, near_duplicates(docs))
+    with Scratch(spark, "near-copies") as scratch:
+        rows = _numbered(docs, scratch)
+        return _one_of_each(rows, near_duplicates(rows, "row").withColumnRenamed("component_id", "group"), scratch)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur elsewhere; documents with no words left go."""
-    return (remove_repeats(docs).where("n_removed < n_words")
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    with Scratch(spark, "passages") as scratch:
+        return (remove_repeats(_numbered(docs, scratch), "row").where("n_removed < n_words")
+                .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -151,7 +151,8 @@ def default_tree():
     """The tree grown from the labelled blocks that come with this module."""
     with files(__package__).joinpath("block_labels.csv").open() as file:
         rows = list(csv.DictReader(file))
-    return grow(np.array([[float(r[f]) for f in FEATURES] for r in rows]), np.array([float(r["main"]) for r in rows]))
+    x = np.array([[float(r[f]) for f in FEATURES] for r in rows])
+    return grow(x, np.array([float(r["main"]) for r in rows]), depth=8)
 
 
 def main_text(page: str, tree=None) -> str:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.llm.exact_dups import exact_duplicates
-from logweave.llm.html_text import extract_text
+from logweave.llm.html_text import default_tree, extract_text, main_text
 from logweave.llm.language_id import identify_languages, train
 from logweave.llm.licenses import find_licenses
 from logweave.llm.near_dups import near_duplicates
@@ -209,6 +209,37 @@ def test_page_text(spark):
         1: "A & B\n\nShort.\n\nOne two three", 2: "", 3: ""}
 
 
+def _main_blocks(page: str) -> list[str]:
+    return [b for b in main_text(page).split("\n\n") if b]
+
+
+def test_page_text_without_semantic_elements():
+    """Headings, bylines and short paragraphs stay; links and lines between them go."""
+    draw = random.Random(2)
+    links = "".join(f"<li><a href=/{w}>{w}</a></li>" for w in WORDS[:4])
+    for sizes in ((8, 4, 50, 30), (10, 2, 40, 15, 18, 9, 20, 12), (6, 25, 14, 11, 19), (7, 5, 100, 3, 60, 10)):
+        text = [" ".join(draw.choices(WORDS, k=n)) for n in sizes]
+        body = "".join(f"<p>{t}</p>" for t in text)
+        assert _main_blocks(f"<div>{body}</div>") == text
+        assert _main_blocks(f"<ul>{links}</ul><div>{body}</div><ul>{links}</ul><p>All rights kept here</p>") == text
+
+
+def test_page_text_leaves_long_furniture_out():
+    draw = random.Random(4)
+    long = [" ".join(draw.choices(WORDS, k=n)) for n in (34, 45, 70, 120)]
+    for text in long:
+        for tag in ("footer", "div class=advert", "div id=comments"):
+            end = tag.split()[0]
+            page = f"<article><p>{long[0]}</p><p>Short end.</p></article><{tag}><p>{text}</p><p>Ann</p><p>{text}</p></{end}>"
+            assert _main_blocks(page) == [long[0], "Short end."]
+
+
+def test_no_leaf_of_the_page_tree_is_a_tie():
+    def leaves(tree):
+        return [tree] if isinstance(tree, float) else leaves(tree[2]) + leaves(tree[3])
+    assert all(abs(share - 0.5) > 0.1 for share in leaves(default_tree()))
+
+
 def test_empty_tables(docs, tmp_path):
     none = docs.where("false")
     write_tokens(none, str(tmp_path / "store"), tokenizer_path())

@@ -29,6 +29,8 @@ _NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|"
     r"modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|side-?bar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.I)
+#: Names of articles that are remarks on another one or lead to it.
+_REMARK = re.compile(r"(?<![a-z])(?:ads?|advert\w*|comment|promo\w*|related|reply|sponsor\w*)(?![a-z])", re.I)
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that stand inside a line of text; all others end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -37,7 +39,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|svg|math|iframe|object|title|textarea"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:"[^"]*"|'[^']*'|[^'">])*(?<=/)>"""
+    rf"|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.I | re.S)
 
@@ -46,21 +49,24 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """(text, words, words in links, region) of every block with text, in page order.
 
     The region is 1 inside content elements, -1 inside page furniture, else 0; the
-    innermost of them counts, except that furniture inside furniture stays furniture.
+    innermost of them counts, except that all inside elements such as nav or footer stays
+    furniture. Names in a class or id say less, as they may stand on a wrapper of the whole
+    page: a main element inside starts content, and so does an article, unless it stands
+    in another article or is named as a remark on one.
     """
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked = 0
     in_link = False
     open_tags: list[tuple[str, int]] = []
-    region = 0
+    region = 0  # -2 inside elements that are always furniture, -1 inside those named so
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append((text, words, min(linked, words), region))
+            blocks.append((text, words, min(linked, words), max(region, -1)))
         parts.clear()
         linked = 0
 
@@ -92,18 +98,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                     break
         elif tag not in _VOID:
             open_tags.append((tag, region))
-            if tag in _CONTENT and region >= 0:
-                region = 1
-            elif tag in _FURNITURE and not (tag == "header" and region == 1) or _named(token["rest"]) and tag not in (
-                    "body", "html", "article", "main"):
+            if tag in _CONTENT:
+                if region >= 0 or region == -1 and (tag == "main" or not (
+                        any(t == "article" for t, _ in open_tags[:-1]) or _named(token["rest"], _REMARK))):
+                    region = 1
+            elif tag in _FURNITURE and not (tag == "header" and region == 1):
+                region = -2
+            elif region != -2 and tag not in ("body", "html", "header") and _named(token["rest"]):
                 region = -1
     add(page[at:])
     end_block()
     return blocks
 
 
-def _named(attributes: str) -> bool:
-    return any(_NAMES.search(m[1]) for m in _ATTRIBUTES.finditer(attributes)) if attributes else False
+def _named(attributes: str, names: re.Pattern = _NAMES) -> bool:
+    return any(names.search(m[1]) for m in _ATTRIBUTES.finditer(attributes)) if attributes else False
 
 
 def features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:

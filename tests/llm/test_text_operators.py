@@ -234,6 +234,17 @@ def test_page_text_leaves_long_furniture_out():
             assert _main_blocks(page) == [long[0], "Short end."]
 
 
+def test_page_text_inside_named_wrappers():
+    text = "<header class=entry-header><h1>Title</h1></header><p>One two three.</p>"
+    want = ["Title", "One two three."]
+    assert _main_blocks(f"<div class='content-sidebar-wrap'><main>{text}</main><div class=sidebar>Side</div></div>") == want
+    assert _main_blocks(f"<div id=has-banner><div><article class=post>{text}</article></div></div>") == want
+    assert _main_blocks(f"<article>{text}<div class=comments><article>I agree.</article></div></article>") == want
+    assert _main_blocks(f"<article>{text}</article><div id=comments><article class=comment>I agree.</article></div>") == want
+    assert _main_blocks(f"<article>{text}</article><footer><article>Imprint</article></footer>") == want
+    assert _main_blocks(f"<article><svg class='a>b' /><math/>{text}<svg><text>x</text></svg></article>") == want
+
+
 def test_no_leaf_of_the_page_tree_is_a_tie():
     def leaves(tree):
         return [tree] if isinstance(tree, float) else leaves(tree[2]) + leaves(tree[3])

@@ -1,18 +1,24 @@
 """The license rules: one line per license, and the wordings in which licenses appear.
 
 Every license gives one rule per wording, so the lists below make a few hundred
-regular expressions. They run on texts with A-Z lower-cased.
+regular expressions. They run on texts with A-Z lower-cased and all of ``GAPS`` made
+spaces, so a space, hyphen or slash in a wording stands for any run of those: line breaks,
+comment marks and hyphens between words make no difference.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+#: White space, hyphens, and the marks that start lines of comments.
+GAPS = "\t\n\x0b\f\r\x85\xa0\u2002\u2003\u2009\u202f\u2028\u2029\u3000-\u2010\u2011\u2012\u2013\u2014*/#;!%|<>'\""
+
 
 class Rule(NamedTuple):
     label: str
     keyword: str
-    """Text that every match contains; the expression runs only where it occurs."""
+    """Text that every match contains, whatever its gaps; the expression runs only where it occurs."""
     pattern: str
     priority: int
     """1 for a name, 2 for a statement, 3 for an identifier, address or license text."""
@@ -23,11 +29,11 @@ LICENSES = r"""
 gpl-3.0 | general public | gnu general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?3(?:\.0)? | gpl-3.0
 gpl-2.0 | general public | gnu general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?2(?:\.0)? | gpl-2.0
 gpl-1.0 | general public | gnu general public licen[sc]e,? ?(?:version|v)\.? ?1(?:\.0)? | gpl-1.0
-lgpl-3.0 | lesser general | gnu lesser general public licen[sc]e,? ?(?:version|v)\.? ?3(?:\.0)? | lgpl-3.0
-lgpl-2.1 | lesser general | gnu lesser general public licen[sc]e,? ?(?:version|v)\.? ?2\.1 | lgpl-2.1
-lgpl-2.0 | library general | gnu library general public licen[sc]e,? ?(?:version|v)\.? ?2(?:\.0)? | lgpl-2.0
+lgpl-3.0 | lesser general | gnu lesser general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?3(?:\.0)? | lgpl-3.0
+lgpl-2.1 | lesser general | gnu lesser general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?2\.1 | lgpl-2.1
+lgpl-2.0 | library general | gnu library general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?2(?:\.0)? | lgpl-2.0
 lgpl | lesser general | gnu lesser general public licen[sc]e | lgpl
-agpl-3.0 | affero | gnu affero general public licen[sc]e,? ?(?:version|v)\.? ?3(?:\.0)? | agpl-3.0
+agpl-3.0 | affero | gnu affero general public licen[sc]e,? ?(?:as published by the free software foundation,? ?)?(?:either )?(?:version|v)\.? ?3(?:\.0)? | agpl-3.0
 agpl | affero | (?:gnu )?affero general public licen[sc]e | agpl
 gfdl-1.3 | free documentation | gnu free documentation licen[sc]e,? ?(?:version|v)\.? ?1\.3 | gfdl-1.3
 gfdl | free documentation | gnu free documentation licen[sc]e | gfdl
@@ -90,10 +96,10 @@ cc-by-nc | cc by-nc | cc by-nc(?: [1-4]\.[05])? | cc-by-nc-4.0
 cc-by-nd | cc by-nd | cc by-nd(?: [1-4]\.[05])? | cc-by-nd-4.0
 cc-by-sa | cc by-sa | cc by-sa(?: [1-4]\.[05])? | cc-by-sa-4.0
 cc-by | cc by | cc by(?: [1-4]\.[05])? | cc-by-4.0
-cc-by-nc-sa | creative commons | creative commons attribution-noncommercial-sharealike | cc-by-nc-sa-3.0
-cc-by-nc-nd | creative commons | creative commons attribution-noncommercial-noderiv(?:ative)?s | cc-by-nc-nd-3.0
-cc-by-nc | creative commons | creative commons attribution-noncommercial | cc-by-nc-3.0
-cc-by-sa | creative commons | creative commons attribution-sharealike | cc-by-sa-3.0
+cc-by-nc-sa | creative commons | creative commons attribution-non-?commercial-share-?alike | cc-by-nc-sa-3.0
+cc-by-nc-nd | creative commons | creative commons attribution-non-?commercial-noderiv(?:ative)?s | cc-by-nc-nd-3.0
+cc-by-nc | creative commons | creative commons attribution-non-?commercial | cc-by-nc-3.0
+cc-by-sa | creative commons | creative commons attribution-share-?alike | cc-by-sa-3.0
 cc-by | creative commons | creative commons attribution | cc-by-3.0
 """
 
@@ -113,12 +119,12 @@ epl-2.0 | eclipse.org | eclipse\.org/(?:legal|org/documents)/epl-(?:v20|2\.0)
 bsl-1.0 | boost.org | boost\.org/license_1_0
 unlicense | unlicense.org | unlicense\.org
 cc0-1.0 | creativecommons.org | creativecommons\.org/publicdomain/zero
-cc-by | creativecommons.org | creativecommons\.org/licenses/by/
-cc-by-sa | creativecommons.org | creativecommons\.org/licenses/by-sa/
-cc-by-nc | creativecommons.org | creativecommons\.org/licenses/by-nc/
-cc-by-nd | creativecommons.org | creativecommons\.org/licenses/by-nd/
-cc-by-nc-sa | creativecommons.org | creativecommons\.org/licenses/by-nc-sa/
-cc-by-nc-nd | creativecommons.org | creativecommons\.org/licenses/by-nc-nd/
+cc-by | creativecommons.org | creativecommons\.org/licenses/by(?!-n|-s)
+cc-by-sa | creativecommons.org | creativecommons\.org/licenses/by-sa
+cc-by-nc | creativecommons.org | creativecommons\.org/licenses/by-nc(?!-n|-s)
+cc-by-nd | creativecommons.org | creativecommons\.org/licenses/by-nd
+cc-by-nc-sa | creativecommons.org | creativecommons\.org/licenses/by-nc-sa
+cc-by-nc-nd | creativecommons.org | creativecommons\.org/licenses/by-nc-nd
 gpl | free software foundation | you can redistribute it and/or modify\s+it under the terms of the gnu general public
 gpl | general public | see the\s+gnu general public license for more details
 mit | free of charge | permission is hereby granted, free of charge, to any person obtaining a copy
@@ -142,6 +148,13 @@ def _fields(table: str) -> list[list[str]]:
     return [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
 
 
+def _any_gaps(pattern: str) -> str:
+    """The expression with every gap between words matching any run of spaces."""
+    parts = re.split(r"(\[[^\]]*\]|\(\?<?[:!=])", pattern)
+    return "".join(part if k % 2 else re.sub(r"(?:\\s\+|[ /-])(\??)", lambda m: " *" if m[1] else " +", part)
+                   for k, part in enumerate(parts))
+
+
 def rules() -> list[Rule]:
     """All rules, the most specific wordings with the highest priority."""
     out = []
@@ -155,4 +168,5 @@ def rules() -> list[Rule]:
             Rule(label, "spdx-license-identifier", _EDGE.format(
                 rf"spdx-license-identifier: ?{mark}(?:-only|-or-later)?"), 3),
         ]
-    return out + [Rule(label, keyword, _EDGE.format(text), 3) for label, keyword, text in _fields(SIGNATURES)]
+    out += [Rule(label, keyword, _EDGE.format(text), 3) for label, keyword, text in _fields(SIGNATURES)]
+    return [rule._replace(pattern=_any_gaps(rule.pattern)) for rule in out]

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.license_rules import Rule, rules
+from logweave.llm.license_rules import GAPS, Rule, rules
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: How sure a detection of each priority is.
@@ -86,13 +86,24 @@ def _outermost(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, step, lambda acc: acc["out"])
 
 
+def _plain(keyword: str) -> str:
+    """A keyword with its gaps as one space each."""
+    return re.sub(" +", " ", keyword.translate(str.maketrans(GAPS, " " * len(GAPS))))
+
+
+def _stem(keyword: str) -> str:
+    """The word of a keyword to look for in texts whose gaps are still as they came."""
+    words = _plain(keyword).split()
+    return next((w for w in words if "licen" in w), max(words, key=len, default=""))
+
+
 def _gate(text: Column, words: Sequence[str], found: Sequence[Rule]) -> Column:
     """Whether a text may have detections: true for every text that has one.
 
     It spares most texts the search for each keyword. Rules that need the word
     "license" share it instead of their own keywords.
     """
-    stems = {*words, *("licen" if re.search(r"licen\[sc\]e(?!\)\?)", r.pattern) else r.keyword for r in found)}
+    stems = {*words, *("licen" if re.search(r"licen\[sc\]e(?!\)\?)", r.pattern) else _stem(r.keyword) for r in found)}
     needed = sorted(s for s in stems if not any(o != s and o in s for o in stems))
     return _let(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(s)) for s in needed), F.lit(False)))
 
@@ -106,10 +117,11 @@ def find_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
     from 0, or null), base_labels and labels (distinct, sorted, joined by commas, empty
     if none), score (how sure the surest detection is, 0 if none) and detections
     (start, end, label and priority of every match that stays). Null texts count as
-    empty. Columns of ``docs`` with these names are replaced.
+    empty. Expressions see the text in lower case with all of ``GAPS`` made spaces.
+    Columns of ``docs`` with these names are replaced.
     """
     found = list(rules() if rule_set is None else rule_set)
-    table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+    table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(_plain(r.keyword)).alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority")) for r in found))
     text = F.coalesce(F.col(text_col), F.lit(""))
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
@@ -119,10 +131,17 @@ def find_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
 
     def scan(low: Column) -> Column:
         words = F.array_remove(F.split(F.regexp_replace(low, _GAPS, " "), " "), "")
-        active = F.filter(table, lambda r: F.contains(low, r["keyword"]))
+
+        def spans(flat: Column) -> Column:
+            active = _let(F.regexp_replace(flat, "  +", " "),
+                          lambda plain: F.filter(table, lambda r: F.contains(plain, r["keyword"])))
+            return _outermost(F.flatten(F.transform(active, lambda r: _matches(flat, r))))
+
+        # One space for every character of a gap, so that places in the text stay the same.
+        flat = F.translate(low, GAPS, " " * len(GAPS))
         return F.struct(
             _let(words, lambda w: _phrase_places(w, phrases)).cast("array<struct<place:int,label:string>>").alias("base"),
-            _outermost(F.flatten(F.transform(active, lambda r: _matches(low, r)))).alias("spans"))
+            _let(flat, spans).alias("spans"))
 
     scanned = docs.select(
         *(c for c in docs.columns if c != text_col and c not in new),

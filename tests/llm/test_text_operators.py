@@ -200,6 +200,27 @@ def test_licenses(spark):
                    4: (0, None, None, "gpl-3.0"), 5: (0, None, None, "")}
 
 
+def test_licenses_in_wrapped_notices_and_comments(spark):
+    cases = [
+        ("Redistribution and use in source and\n# binary forms, with or without\n# modification, are permitted", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this\nsoftware for any purpose with or\n without fee", "isc"),
+        ("subject to the Mozilla Public\n// License, v. 2.0", "mpl-2.0"),
+        (" * the GNU General Public License as published by\n * the Free Software Foundation, either version 3", "gpl-3.0"),
+        ("GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1", "lgpl-2.1"),
+        ("Permission is hereby granted, free of\n;; charge, to any person obtaining\n;; a copy", "mit"),
+        ("under CC-BY-NC-SA 4.0", "cc-by-nc-sa"), ("BSD-3-Clause License", "bsd-3-clause"), ("MIT\u00a0License", "mit"),
+        ("see https://www.gnu.org/licenses/old-licenses/gpl-2.0.html", "gpl"), ("SPDX-License-Identifier: MIT", "mit"),
+        ("https://creativecommons.org/licenses/by-nc/4.0/", "cc-by-nc"), ("permit licensed parts", ""),
+    ]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id int, text string")
+    for r in find_licenses(rows).collect():
+        text, label = cases[r["doc_id"]]
+        assert {d["label"] for d in r["detections"]} == ({label} if label else set()), text
+        assert label in r["labels"].split(","), text
+        if label == "cc-by-nc-sa":
+            assert [text[d["start"]:d["end"]] for d in r["detections"]] == ["CC-BY-NC-SA 4.0"]
+
+
 def test_page_text(spark):
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies here.</div><article>"
             "<h1>A &amp; B</h1><p>Short.<p>One  <b>two</b>\n three<script>x</script></p></article>"

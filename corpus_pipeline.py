@@ -26,8 +26,14 @@ MIN_LANGUAGE_SHARE = 0.35
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject texts in no known language; fill in the language where it is missing."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Reject texts in no known language; fill in the language where it is missing.
+
+    If no document has a language, there is nothing to judge by: all stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.labels:
+        return docs
+    found = identify_languages(docs, model)
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

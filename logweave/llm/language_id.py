@@ -143,7 +143,10 @@ class LanguageModel:
         return marginals(self.word_scores(features, begin)[which], first, self.moves), offsets
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its share of the words for every text; texts without words: UNKNOWN, 0."""
+        """Language and its share of the words for every text; texts without words, and all
+        texts if the model has no labels: UNKNOWN, 0."""
+        if not self.labels:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         found, offsets = self.word_probabilities(texts)
         total = np.zeros((len(found) + 1, len(self.labels)))
         np.cumsum(found, axis=0, out=total[1:])
@@ -159,10 +162,11 @@ def train(texts: list[str], langs: list[str], steps: int = 25, seed: int = 7) ->
 
     Texts carry one label each. To learn how languages switch, they are cut into runs of
     a dozen words or so, which are then shuffled: every run's successor is often in another language.
+    Without texts the model has no labels.
     """
     labels = sorted(set(langs))
     if not labels:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel([], np.zeros((WEIGHTS, 0)), np.zeros((0, 0)))
     features, begin, which, offsets = word_features(pa.array(texts, pa.string()))
     size = len(labels)
     weights, moves = np.zeros((WEIGHTS, size)), np.zeros((size, size))

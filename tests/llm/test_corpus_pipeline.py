@@ -8,13 +8,14 @@ import zlib
 import pyarrow as pa
 
 import corpus_pipeline
+from logweave.llm.language_id import fit_language_model, identify_languages
 from logweave.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def _packed(spark, folder, rows: list[tuple[int | None, str]]) -> list[tuple[int | None, int]]:
-    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], SCHEMA)
+def _packed(spark, folder, rows: list[tuple[int | None, str]], lang: str | None = "en") -> list[tuple[int | None, int]]:
+    docs = spark.createDataFrame([(i, text, lang, "web", len(text)) for i, text in rows], SCHEMA)
     docs.repartition(3).write.parquet(str(folder / "documents.parquet"))
     return sorted((r["doc_id"], r["ids_crc32"]) for r in corpus_pipeline.run(spark, str(folder)).collect())
 
@@ -30,3 +31,11 @@ def test_one_row_of_each_group_stays_where_ids_repeat(spark, tmp_path):
     ids = encoder(tokenizer_path()).encode(pa.array([text for _, text in kept]))
     want = [(i, zlib.crc32(x.astype("<u4").tobytes() + (2).to_bytes(4, "little"))) for (i, _), x in zip(kept, ids)]
     assert _packed(spark, tmp_path, rows) == sorted(want)
+
+
+def test_tables_without_languages(spark, tmp_path):
+    assert _packed(spark, tmp_path / "empty", []) == []
+    assert [i for i, _ in _packed(spark, tmp_path / "unlabelled", [(1, "one two"), (2, "three")], None)] == [1, 2]
+    docs = spark.createDataFrame([(1, "one two", None)], "doc_id long, text string, lang string")
+    found = identify_languages(docs, fit_language_model(docs)).first()
+    assert (found["lang_pred"], found["score"]) == ("und", 0.0)

@@ -19,8 +19,10 @@ from logweave.llm.packing import pack_documents
 from logweave.llm.piece_codec import decode_texts, encode_texts, model_path
 from logweave.llm.quality import quality_verdicts
 from logweave.llm.repeats import remove_repeats
+from logweave.llm.sharding import place_documents
 from logweave.llm.token_store import read_tokens, write_tokens
 from logweave.llm.tokens import tokenizer_path
+from logweave.llm.whitening import whiten
 from logweave.session import table_path, work_dir
 
 
@@ -89,3 +91,18 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that every document names."""
     return find_licenses(_documents(spark, data_dir).select("doc_id", "text")).drop("detections")
+
+
+def vector_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four directions in which the distinct embeddings differ most."""
+    return whiten(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards of near equal size, copies of a text in one shard.
+
+    No shard count but this one is planned, so ``grown_shard`` is null.
+    """
+    placed = place_documents(_documents(spark, data_dir), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -3,7 +3,7 @@
 Two words are near if one inserted, deleted or replaced letter turns one into the other.
 To find such pairs without comparing all words, letters are mapped to a few symbols. Every
 word lists the reduced words that are one edit away from its own; those are looked up among
-the reduced words of the vocabulary, and the few words found are compared letter by letter.
+the reduced words of the vocabulary, and the words found are compared letter by letter.
 A small alphabet keeps the lists short, a larger one the number of words that share a form.
 """
 
@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from logweave.llm.tokens import blocks_of_texts
 #: Latin letters with and without accents, in UTF-8, after lower-casing A-Z.
 WORD = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")
 #: Symbols that letters are mapped to.
-SYMBOLS = 12
+SYMBOLS = 6
+#: An odd number whose powers tell the places of symbols apart.
+BASE = 0x9E3779B97F4A7C15
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,47 +49,62 @@ def vocabulary(texts: DataFrame, text_col: str = "text", min_length: int = 5, mi
             .where(F.col("n") >= min_count))
 
 
-def reduced(word: str, symbols: int = SYMBOLS) -> str:
-    """The word with every letter mapped to one of a few symbols."""
-    return "".join(chr(97 + ord(letter) % symbols) for letter in word)
+def _form(symbols: np.ndarray, power: np.ndarray) -> np.ndarray:
+    """A number for each row of symbols; a word in a few symbols has the same one anywhere."""
+    return (symbols * power).sum(axis=-1)
 
 
-def neighbourhood(form: str, symbols: int = SYMBOLS) -> set[str]:
-    """All forms that at most one inserted, deleted or replaced symbol makes of ``form``."""
-    alphabet = [chr(97 + k) for k in range(symbols)]
-    found = {form}
-    for k in range(len(form) + 1):
-        head, tail = form[:k], form[k:]
-        found.update(head + symbol + tail for symbol in alphabet)
-        if tail:
-            found.add(head + tail[1:])
-            found.update(head + symbol + tail[1:] for symbol in alphabet)
-    return found
+def reduced_forms(words: list[str], symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The reduced words one edit away from the reduced form of each word.
 
+    Returns the index of the word, the form, and whether it is the word's own form. Of two
+    forms one edit apart, only the longer one lists the other, or the one with the higher
+    symbol; so every pair is found once, and by its own form from both sides.
+    """
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    lengths = np.array([len(word) for word in words])
+    for length in np.unique(lengths):
+        index = np.flatnonzero(lengths == length)
+        letters = np.frombuffer("".join(words[k] for k in index).encode("utf-32-le"), np.uint32).reshape(-1, length)
+        symbol = (letters % symbols + 1).astype(np.uint64)
+        power = np.cumprod(np.full(length, BASE, np.uint64))
+        terms, own = symbol * power, _form(symbol, power)
+        found.append((index, own, np.ones(len(index), bool)))
+        # Without letter k, the letters after it move one place down.
+        moved = np.zeros_like(terms)
+        moved[:, 1:] = symbol[:, 1:] * power[:-1]
+        without = (np.cumsum(terms, axis=1) - terms) + (moved.sum(axis=1)[:, None] - np.cumsum(moved, axis=1))
+        # Leaving out either of two equal neighbours gives the same form.
+        first = np.ones(symbol.shape, bool)
+        first[:, 1:] = symbol[:, 1:] != symbol[:, :-1]
+        edits = [(first, without)]
+        edits += [(symbol > lower, own[:, None] - terms + np.uint64(lower) * power) for lower in range(1, symbols)]
+        for chosen, form in edits:
+            found.append((index[np.nonzero(chosen)[0]], form[chosen], np.zeros(chosen.sum(), bool)))
+    parts = zip(*found) if found else ([np.array([], t)] for t in (np.int64, np.uint64, bool))
+    index, form, own = (np.concatenate(list(part)) for part in parts)
+    return index, form.view(np.int64), own
 
-def _near(words: DataFrame, symbols: int) -> DataFrame:
-    """``(word, n, other, m)``: every word with each word near it."""
 
-    def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [reduced(word, symbols) for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(own, pa.string())], ["word", "n", "form"])
+def _near(words: DataFrame, symbols: int) -> DataFrame:
+    """``(word, other, m)``: every word with each word near it, and that word's count."""
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                lists = [sorted(neighbourhood(form, symbols)) for form in part["form"].to_pylist()]
-                each = pa.array([k for k, forms in enumerate(lists) for _ in forms], pa.int64())
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                index, form, own = reduced_forms(part["word"].to_pylist(), symbols)
                 yield pa.RecordBatch.from_arrays(
-                    [part["word"].take(each), part["n"].take(each),
-                     pa.array([form for forms in lists for form in forms], pa.string())], ["word", "n", "form"])
-
-    schema = "word string, n long, form string"
-    own = words.select("word", "n").mapInArrow(forms, schema)
-    others = own.select("form", F.col("word").alias("other"), F.col("n").alias("m"))
-    return (own.mapInArrow(around, schema).join(others, "form")
-            .where(F.levenshtein("word", "other", 1) == 1).drop("form"))
+                    [part["word"].take(pa.array(index)), part["n"].take(pa.array(index)), pa.array(form), pa.array(own)],
+                    ["word", "n", "form", "own"])
+
+    forms = words.select("word", "n").mapInArrow(around, "word string, n long, form long, own boolean")
+    others = forms.where("own").select("form", F.col("word").alias("other"), F.col("n").alias("m"))
+    pairs = forms.join(others, "form").where(
+        (F.levenshtein("word", "other", 1) == 1) & (~F.col("own") | (F.col("word") < F.col("other"))))
+    both = F.explode(F.array(F.struct("word", "other", "m"),
+                             F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("m"))))
+    return pairs.select(both.alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame, scratch: Scratch) -> DataFrame:

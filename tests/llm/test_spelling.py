@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from logweave.llm.spelling import neighbourhood, reduced, spelling_variants
+from logweave.llm.spelling import reduced_forms, spelling_variants
 
 
 def _near(a: str, b: str) -> bool:
@@ -57,6 +57,16 @@ def test_words_are_letters_with_only_ascii_lower_cased(spark):
     assert spelling_variants(table.where("false")).collect() == []
 
 
-def test_forms_one_edit_away_include_those_of_words_one_edit_away():
-    for a, b in [("houses", "house"), ("house", "mouse"), ("house", "houseé"), ("ab", "aab")]:
-        assert reduced(a) in neighbourhood(reduced(b)) and reduced(b) in neighbourhood(reduced(a))
+def test_near_words_meet_in_one_form():
+    draw = random.Random(1)
+    words = sorted({"".join(draw.choices("abcdé", k=draw.randint(1, 5))) for _ in range(300)})
+    index, form, own = reduced_forms(words, 4)
+    of = {words[k]: f for k, f, o in zip(index, form, own) if o}
+    lists = {w: set() for w in words}
+    for k, f in zip(index, form):
+        lists[words[k]].add(f)
+    assert len(form) == sum(map(len, lists.values()))
+    for a in words:
+        for b in words:
+            if a < b and _near(a, b):
+                assert (of[b] in lists[a]) != (of[a] in lists[b]) or of[a] == of[b]

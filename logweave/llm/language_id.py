@@ -9,19 +9,18 @@ the one with most of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.word_hashes import blocks, mix, span_hashes, word_spans
 
 #: Training reads about this many texts of each language, those with the smallest hash of
-#: their id, and this many characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 300, 600
+#: their id, and this many characters of each, in pieces from all over the text.
+SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_PIECES = 300, 600, 6
 #: Feature weights; features share a weight when their hashes do.
 WEIGHTS = 1 << 18
 GRAMS = (2, 3, 4)
@@ -204,6 +203,15 @@ def train(texts: list[str], langs: list[str], steps: int = 25, seed: int = 7) ->
     return LanguageModel(labels, weights.astype(np.float32), moves)
 
 
+def _pieces(text_col: str) -> Column:
+    """Texts up to SAMPLE_CHARS, and evenly spaced pieces of longer ones, without the words they cut."""
+    text, size = F.col(text_col), SAMPLE_CHARS // SAMPLE_PIECES
+    places = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda k: F.regexp_replace(
+        F.substring(text, (F.lit(1) + k * (F.length(text) - size) / (SAMPLE_PIECES - 1)).cast("int"), F.lit(size)),
+        r"^\S+\s|\s\S+$", ""))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(places, "\n"))
+
+
 def labelled_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, text) of the texts to learn from: about SAMPLE_TEXTS per language."""
     docs = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -212,7 +220,7 @@ def labelled_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share = F.when(F.col("n") <= SAMPLE_TEXTS, 2.0).otherwise(SAMPLE_TEXTS / F.col("n") * 2 - 1)
     limits = F.broadcast(chosen.select(lang_col, share.alias("limit")))
     return (docs.join(limits, lang_col).where(F.xxhash64(id_col) / F.lit(2.0 ** 63) <= F.col("limit"))
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")))
+            .select(F.col(lang_col).alias("lang"), _pieces(text_col).alias("text")))
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -222,27 +230,27 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return train([text for _, text in rows], [lang for lang, _ in rows])
 
 
-def _predictions(batches: Iterator[pa.RecordBatch], model, text_col: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, has_letters = batch.columns
-        texts = rows.field(text_col)
-        for start, end in blocks(texts, BLOCK_BYTES):
-            langs, scores = model.value.predict(texts[start:end])
-            letters = np.array([bool(x) for x in has_letters[start:end].to_pylist()])
-            langs = [lang if known else UNKNOWN for lang, known in zip(langs, letters)]
-            yield pa.RecordBatch.from_arrays([rows[start:end], pa.array(langs), pa.array(scores * letters)],
-                                             ["row", "lang_pred", "score"])
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the share of words in that language.
 
     Null texts and texts without a letter get UNKNOWN and 0. Only the text is read for
-    the prediction. Columns that already have these names are replaced.
+    the prediction, and only it is sent to Python. Columns that already have these names are
+    replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).rlike(r"\p{L}").alias("has_letters"))
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    out = rows.mapInArrow(lambda batches: _predictions(batches, shared, text_col), schema)
-    return out.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")),
-                      "lang_pred", "score")
+
+    def predicted(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(texts[start:end]) for start, end in blocks(texts, BLOCK_BYTES)]
+        langs = pa.array([lang for part, _ in found for lang in part], pa.string())
+        scores = pa.array(np.concatenate([[], *(part for _, part in found)]))
+        # Workers wait for their next task; the memory of this one is free until then.
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays([langs, scores], ["lang", "score"])
+
+    # As the optimizer takes the function for a random one, it never runs it twice on a text.
+    label = F.arrow_udf(predicted, "lang string, score double").asNondeterministic()
+    known = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    found = docs.select("*", label(F.col(text_col)).alias("found language"))
+    return found.withColumns({
+        "lang_pred": F.when(known, F.col("found language")["lang"]).otherwise(UNKNOWN),
+        "score": F.when(known, F.col("found language")["score"]).otherwise(0.0)}).drop("found language")

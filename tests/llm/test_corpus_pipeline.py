@@ -39,3 +39,14 @@ def test_tables_without_languages(spark, tmp_path):
     docs = spark.createDataFrame([(1, "one two", None)], "doc_id long, text string, lang string")
     found = identify_languages(docs, fit_language_model(docs)).first()
     assert (found["lang_pred"], found["score"]) == ("und", 0.0)
+
+
+def test_other_columns_pass_the_stages_unchanged(spark, tmp_path):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(2, 7))) for _ in range(400)]
+    rows = [(k, " ".join(draw.choices(words, k=60)), "en", "web", 0, f"row {k}", f"score {k}", k) for k in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", row string, score string, n_words int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == [*(c.split()[0] for c in SCHEMA.split(", ")), "row", "score", "n_words"]
+    assert sorted(tuple(r)[5:] for r in docs.collect()) == [r[5:] for r in rows]

@@ -19,12 +19,26 @@ from logweave.llm.repeats import remove_repeats
 from logweave.llm.scratch import Scratch
 from logweave.llm.tokens import tokenizer_path
 from logweave.operators.joins import join_dimension
-from logweave.session import table_path, work_dir
+from logweave.session import table_path
 
 #: Documents with a smaller share of words in their main language are rejected.
 MIN_LANGUAGE_SHARE = 0.35
 
 
+#: Put before the names of columns that the stages hand on, so that no operator's columns clash with them.
+KEPT = "kept "
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the id and the text renamed."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else KEPT + c for c in docs.columns))
+
+
+def _as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return rows.select(*(F.col(c if c in ("doc_id", "text") else f"`{KEPT}{c}`").alias(c) for c in docs.columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject texts in no known language; fill in the language where it is missing.
 
@@ -33,9 +47,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = fit_language_model(docs)
     if not model.labels:
         return docs
-    found = identify_languages(docs, model)
+    found = identify_languages(_apart(docs), model)
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return _as_before(known.withColumn(KEPT + "lang", F.coalesce(F.col(KEPT + "lang"), "lang_pred")), docs)
 
 
 def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -64,22 +78,24 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFr
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
     with Scratch(spark, "exact-copies") as scratch:
-        rows = _numbered(docs, scratch)
-        return _one_of_each(rows, exact_duplicates(rows, "row").withColumnRenamed("keep_id", "group"), scratch)
+        rows = _numbered(_apart(docs), scratch)
+        groups = exact_duplicates(rows, "row").withColumnRenamed("keep_id", "group")
+        return _as_before(_one_of_each(rows, groups, scratch), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
     with Scratch(spark, "near-copies") as scratch:
-        rows = _numbered(docs, scratch)
-        return _one_of_each(rows, near_duplicates(rows, "row").withColumnRenamed("component_id", "group"), scratch)
+        rows = _numbered(_apart(docs), scratch)
+        groups = near_duplicates(rows, "row").withColumnRenamed("component_id", "group")
+        return _as_before(_one_of_each(rows, groups, scratch), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur elsewhere; documents with no words left go."""
     with Scratch(spark, "passages") as scratch:
-        return (remove_repeats(_numbered(docs, scratch), "row").where("n_removed < n_words")
-                .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+        left = remove_repeats(_numbered(_apart(docs), scratch), "row").where("n_removed < n_words")
+        return _as_before(left.withColumn(KEPT + "n_chars", F.length("text").cast("long")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -97,10 +113,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a data folder; returns the packed pieces."""
+    """All stages over the ``documents`` table of a data folder; returns the packed pieces.
+
+    The table of a stage goes once the next one has read it.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    for name, stage in STAGES:
-        path = work_dir(spark, "stage-" + name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with Scratch(spark, "stage") as scratch:
+        for name, stage in STAGES:
+            before = docs
+            docs = scratch.save(stage(spark, docs, data_dir), name.replace(" ", "-"), keep=name == STAGES[-1][0])
+            scratch.drop(before)
     return docs

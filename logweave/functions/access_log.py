@@ -87,6 +87,11 @@ def log_time(time_text: Column | str) -> Column:
     return F.try_to_timestamp(t, F.lit(TIME_FORMAT))
 
 
+def log_day(instant: Column) -> Column:
+    """The date at +0800, the zone of the log, whatever the zone of the session."""
+    return F.date_from_unix_date(F.floor((F.unix_seconds(instant) + 8 * 3600) / 86400).cast("int"))
+
+
 def visitor_key(user_agent: Column | str, ip: Column | str) -> Column:
     """Visitor key: the quoted user agent directly followed by the address."""
     ua = F.col(user_agent) if isinstance(user_agent, str) else user_agent

@@ -90,6 +90,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
+class OwnFolders:
+    """The folders that a writer made in this run, which it may remove again."""
+
+    def __init__(self):
+        self._made: dict[str, None] = {}
+
+    def add(self, path: str) -> None:
+        self._made.pop(path, None)
+        self._made[path] = None
+
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove a folder if it was made in this run; tells whether it was."""
+        if path not in self._made:
+            return False
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        del self._made[path]
+        return True
+
+    def keep_newest(self, spark: SparkSession, count: int) -> None:
+        for path in list(self._made)[:-count]:
+            self.remove(spark, path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table in a data folder."""
     return _join(data_dir, f"{name}.parquet")

@@ -25,6 +25,8 @@ from logweave.operators.range_join import range_lookup
 from logweave.plans.access_log import malformed, seven_columns
 from logweave.sources import topics as tp
 from logweave.streaming import sinks
+from logweave.streaming.intake import Intake
+from logweave.streaming.log_table import LogTable
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +111,11 @@ def start_publish(stream: DataFrame, sink: tp.TopicSource, topic: str, checkpoin
                               trigger)
 
 
+def intake_of(checkpoint: str, cap: int | None = None) -> Intake:
+    """The records that the stream with this checkpoint has taken, and takes next."""
+    return Intake(f"{checkpoint.rstrip('/')}/taken", cap)
+
+
 AUDIT_SCHEMA = ("topic string, msg_partition int, records bigint, from_offset bigint, "
                 "until_offset bigint")
 
@@ -122,13 +129,29 @@ def audit_rows(batch: DataFrame, batch_id: int) -> DataFrame:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
-def start_batch_audit(records: DataFrame, target: str, checkpoint: str,
+def start_batch_audit(records: DataFrame, target: str, checkpoint: str, cap: int | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Writes, for every batch and partition, the records consumed and the
-    offset range ``[from_offset, until_offset)`` they covered."""
+    """Writes, for every batch of at most ``cap`` records and every partition, the distinct
+    records consumed and the offset range ``[from_offset, until_offset)`` they covered."""
+    intake = intake_of(checkpoint, cap)
+
+    def per_batch(micro_batch: DataFrame, batch_id: int) -> None:
+        for number, batch in intake.batches(micro_batch, batch_id):
+            sinks.write_batch(audit_rows(batch, number).drop("batch_id"), target, number)
+
+    return sinks.start_batches(records, per_batch, checkpoint, trigger=trigger)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(audit_rows(batch, batch_id).drop("batch_id"), target, batch_id)
+
+def start_capped_copy(records: DataFrame, target: str, audit: str, checkpoint: str, cap: int,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Copies each distinct record, key and payload decoded, in batches of at most ``cap``
+    records, with audit rows as in :func:`start_batch_audit`."""
+    intake = intake_of(checkpoint, cap)
+
+    def per_batch(micro_batch: DataFrame, batch_id: int) -> None:
+        for number, batch in intake.batches(micro_batch, batch_id):
+            sinks.write_batch(audit_rows(batch, number).drop("batch_id"), audit, number)
+            sinks.write_batch(tp.decoded(batch).select(*tp.RECORD_COLUMNS), target, number)
 
     return sinks.start_batches(records, per_batch, checkpoint, trigger=trigger)
 
@@ -166,30 +189,30 @@ def start_province_hits(records: DataFrame, ranges: DataFrame, target: str, chec
     return sinks.start_changelog(counts, target, checkpoint, "update", trigger)
 
 
-def start_access_log_ingest(records: DataFrame, target: str, quarantine: str, audit: str,
-                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Ingests access-log records: valid lines to the request table
-    (delimiters kept), malformed lines to the quarantine, and one audit row per
-    batch and partition with the raw records taken and their offset range.
+def request_table(path: str) -> LogTable:
+    """The table of request rows that :func:`start_access_log_ingest` fills, by day at +0800."""
+    return LogTable(path, al.log_day(al.log_time(F.expr("substring(time, 2, length(time) - 2)"))))
 
-    The records must already be free of copies (see
-    :func:`logweave.streaming.sources.distinct_records`); each batch is read
-    once into memory and split three ways.
+
+def start_access_log_ingest(records: DataFrame, target: LogTable, quarantine: str, audit: str,
+                            checkpoint: str, cap: int | None = None,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Ingests access-log records, each once: valid lines to the request table (delimiters
+    kept), malformed lines to the quarantine, and one audit row per batch and partition with
+    the distinct records taken and their offset range. No batch has more than ``cap`` records.
     """
+    intake = intake_of(checkpoint, cap)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            rows = audit_rows(batch, batch_id).drop("batch_id").collect()
+    def per_batch(micro_batch: DataFrame, batch_id: int) -> None:
+        spark = micro_batch.sparkSession
+        for number, batch in intake.batches(micro_batch, batch_id):
+            rows = audit_rows(batch, number).drop("batch_id").collect()
             for r in rows:
-                log.info("batch %d %s/%d: %d records, offsets [%d, %d)", batch_id, r.topic,
+                log.info("batch %d %s/%d: %d records, offsets [%d, %d)", number, r.topic,
                          r.msg_partition, r.records, r.from_offset, r.until_offset)
-            sinks.write_batch(spark.createDataFrame(rows, AUDIT_SCHEMA), audit, batch_id)
-            sinks.write_batch(seven_columns(batch, distinct=False), target, batch_id)
-            sinks.write_batch(malformed(batch, distinct=False), quarantine, batch_id)
-        finally:
-            batch.unpersist()
+            sinks.write_batch(spark.createDataFrame(rows, AUDIT_SCHEMA), audit, number)
+            target.write(seven_columns(batch, distinct=False), number)
+            sinks.write_batch(malformed(batch, distinct=False), quarantine, number)
 
     return sinks.start_batches(records, per_batch, checkpoint, trigger=trigger)
 

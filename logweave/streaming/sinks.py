@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.session import path_exists
+from logweave.session import OwnFolders, path_exists
+from logweave.streaming.log_table import LogTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
+#: Versions of a complete result or state that stay. A restart needs the last two, and a
+#: reader that began with one of them has until the next but one to end.
+KEPT_VERSIONS = 4
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -46,12 +51,14 @@ def start_batches(stream: DataFrame, fn: BatchFn, checkpoint: str, output_mode:
     return _trigger(writer, trigger).start()
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Writes one batch's rows under ``batch_id=<n>``, replacing only that folder.
+def write_batch(df: DataFrame, target: str, batch_id: int) -> str:
+    """Writes one batch's rows under ``batch_id=<n>``, replacing only that folder; returns its path.
 
     A batch without rows leaves an empty table there, so that it counts as the newest.
     """
-    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+    path = f"{target.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
 def start_changelog(stream: DataFrame, target: str, checkpoint: str,
@@ -63,8 +70,14 @@ def start_changelog(stream: DataFrame, target: str, checkpoint: str,
 
 def start_snapshots(stream: DataFrame, target: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Writes the complete result table after every batch."""
-    return start_changelog(stream, target, checkpoint, "complete", trigger)
+    """Writes the complete result table after every batch, and removes older ones of this run."""
+    own = OwnFolders()
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        own.add(write_batch(batch, target, batch_id))
+        own.keep_newest(batch.sparkSession, KEPT_VERSIONS)
+
+    return start_batches(stream, per_batch, checkpoint, "complete", trigger)
 
 
 def latest_rows(spark: SparkSession, target: str, keys: Sequence[str],
@@ -93,9 +106,9 @@ def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/batch_id={newest}")
 
 
-def register_table(spark: SparkSession, name: str, target: str) -> DataFrame:
+def register_table(spark: SparkSession, name: str, target: str | LogTable) -> DataFrame:
     """Exposes a sink's table to SQL as a temporary view named ``name``."""
-    df = spark.read.parquet(target)
+    df = target.read(spark) if isinstance(target, LogTable) else spark.read.parquet(target)
     if "batch_id" in df.columns:
         df = df.drop("batch_id")
     df.createOrReplaceTempView(name)
@@ -109,11 +122,15 @@ def all_batches(spark: SparkSession, target: str) -> DataFrame:
 
 
 class VersionedState:
-    """A state table with one version per micro-batch under ``<path>/v=<n>``."""
+    """A state table with one version per micro-batch under ``<path>/v=<n>``.
+
+    Versions written in this run go once newer ones have replaced them.
+    """
 
     def __init__(self, path: str, schema: str):
         self.path = path.rstrip("/")
         self.schema = schema
+        self._own = OwnFolders()
 
     def read(self, spark: SparkSession, version: int) -> DataFrame:
         """Version ``version``; empty before the first batch. A version that should be
@@ -126,7 +143,10 @@ class VersionedState:
         return spark.read.schema(self.schema).parquet(path)
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        path = f"{self.path}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        self._own.add(path)
+        self._own.keep_newest(df.sparkSession, KEPT_VERSIONS)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The newest version; it may have no rows."""

@@ -76,7 +76,8 @@ def start_positions(spark: SparkSession, source: tp.TopicSource, start,
     the saved ones are used on every restart, so saved progress wins over a
     changed ``start``. "earliest" is saved as a table without rows. Partitions not listed start at the earliest offset.
     """
-    if path_exists(spark, saved_at):
+    # A first start that was interrupted may have left a folder without positions.
+    if path_exists(spark, saved_at + "/_SUCCESS"):
         return spark.read.parquet(saved_at)
     if start == "earliest":
         current = _positions_frame(spark, {})
@@ -85,7 +86,7 @@ def start_positions(spark: SparkSession, source: tp.TopicSource, start,
             (F.max("msg_offset") + 1).alias("offset"))
     else:
         current = _positions_frame(spark, start)
-    current.write.mode("errorifexists").parquet(saved_at)
+    current.write.mode("overwrite").parquet(saved_at)
     return spark.read.parquet(saved_at)
 
 

@@ -89,6 +89,34 @@ def paired_dwell(typed_pings: DataFrame, block_seconds: int = 86400) -> DataFram
                     (F.col("_events") - 2 * F.col("pairs")).alias("unpaired")))
 
 
+def hourly_visits(typed_pings: DataFrame) -> DataFrame:
+    """``(station, hour_start, phones)``: distinct phones that entered a station in each hour."""
+    entries = typed_pings.where(F.col("event_type") == "1")
+    hour = F.try_subtract("time", F.pmod("time", F.lit(3600)))
+    return entries.groupBy("station", hour.alias("hour_start")).agg(F.countDistinct("phone").alias("phones"))
+
+
+def moves(typed_pings: DataFrame, block_seconds: int = 86400) -> DataFrame:
+    """``(from_station, to_station, moves, phones)``: entries directly followed by an entry of
+    the same phone at another station.
+
+    Each day of a phone is put in order alone; from day to day, its last entry is followed
+    by the first of the next day with one.
+    """
+    entries = (typed_pings.where(F.col("event_type") == "1").select("phone", "time", "station").distinct()
+               .withColumn("day", F.floor(F.col("time") / block_seconds)))
+    inside = Window.partitionBy("phone", "day").orderBy("time", "station")
+    steps = entries.select("phone", F.col("station").alias("from_station"),
+                           F.lead("station").over(inside).alias("to_station"))
+    place = F.struct("time", "station")
+    ends = entries.groupBy("phone", "day").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    over_night = ends.select("phone", F.col("last")["station"].alias("from_station"), F.lead(
+        F.col("first")["station"]).over(Window.partitionBy("phone").orderBy("day")).alias("to_station"))
+    return (steps.union(over_night).where("from_station != to_station")
+            .groupBy("from_station", "to_station", "phone").agg(F.count("*").alias("n"))
+            .groupBy("from_station", "to_station").agg(F.sum("n").alias("moves"), F.count("*").alias("phones")))
+
+
 def located_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell totals joined to every coordinate line of their station (inner)."""
     totals = dwell_totals(pings(spark, data_dir))
@@ -119,6 +147,16 @@ def dwell_time_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired_dwell(pings(spark, data_dir))
 
 
+def station_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct phones that entered each station, by hour of entry."""
+    return hourly_visits(pings(spark, data_dir))
+
+
+def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often phones move from one station to the next, for every pair of stations."""
+    return moves(pings(spark, data_dir))
+
+
 def station_dwell_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwell totals with the coordinates of their (known) stations."""
     return located_dwell(spark, data_dir).select("phone", "station", "dwell", "x", "y")

@@ -32,3 +32,9 @@ def read_text_by_key(spark: SparkSession, path: str, key: str,
           .withColumn("_pos", F.monotonically_increasing_id()))
     w = Window.partitionBy(key).orderBy("_file", "_pos")
     return df.select(key, F.row_number().over(w).cast("int").alias(rank_col), "value")
+
+
+def replace_days(df: DataFrame, path: str, day: str = "day") -> None:
+    """Writes rows to a table with one folder per day; only the days in ``df`` are replaced."""
+    (df.repartition(day).write.partitionBy(day).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))

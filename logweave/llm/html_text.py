@@ -31,6 +31,12 @@ _NAMES = re.compile(
     r"signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])", re.I)
 #: Names of articles that are remarks on another one or lead to it.
 _REMARK = re.compile(r"(?<![a-z])(?:ads?|advert\w*|comment|promo\w*|related|reply|sponsor\w*)(?![a-z])", re.I)
+#: Elements of an article that carry ids of their own, named after their subject.
+_HEADED = {"section", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_HEADER = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
+_FORM_END = re.compile(r"</form\b", re.I)
+_LINK = re.compile(r"\bhref\s*=", re.I)
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that stand inside a line of text; all others end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -52,12 +58,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     innermost of them counts, except that all inside elements such as nav or footer stays
     furniture. Names in a class or id say less, as they may stand on a wrapper of the whole
     page: a main element inside starts content, and so does an article, unless it stands
-    in another article or is named as a remark on one.
+    in another article or is named as a remark on one. Inside content, ids of sections and
+    headings name its subject, and a header is that of the article. A form that holds most
+    of the page is no furniture.
     """
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked = 0
     in_link = False
+    link_depth = 0
     open_tags: list[tuple[str, int]] = []
     region = 0  # -2 inside elements that are always furniture, -1 inside those named so
 
@@ -84,7 +93,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if not tag:
             continue
         if tag == "a":
-            in_link = not token["close"]
+            in_link, link_depth = not token["close"] and bool(_LINK.search(token["rest"])), len(open_tags)
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -95,6 +104,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 if open_tags[k][0] == tag:
                     region = open_tags[k][1]
                     del open_tags[k:]
+                    # A link that was never closed ends with the element around it.
+                    in_link = in_link and k >= link_depth
                     break
         elif tag not in _VOID:
             open_tags.append((tag, region))
@@ -102,15 +113,25 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 if region >= 0 or region == -1 and (tag == "main" or not (
                         any(t == "article" for t, _ in open_tags[:-1]) or _named(token["rest"], _REMARK))):
                     region = 1
+            elif tag == "form" and _end_of_form(page, at) - at > len(page) / 2:
+                continue
             elif tag in _FURNITURE and not (tag == "header" and region == 1):
                 region = -2
-            elif region != -2 and tag not in ("body", "html", "header") and _named(token["rest"]):
-                region = -1
+            elif region != -2 and tag not in ("body", "html", "header"):
+                names = token["rest"]
+                if region == 1 and names:
+                    names = _HEADER.sub("", _ID.sub("", names) if tag in _HEADED else names)
+                region = -1 if _named(names) else region
     add(page[at:])
     end_block()
     return blocks
 
 
+def _end_of_form(page: str, at: int) -> int:
+    end = _FORM_END.search(page, at)
+    return end.start() if end else len(page)
+
+
 def _named(attributes: str, names: re.Pattern = _NAMES) -> bool:
     return any(names.search(m[1]) for m in _ATTRIBUTES.finditer(attributes)) if attributes else False
 

@@ -59,6 +59,10 @@ class PieceMemory:
         """Ids of pieces that aren't remembered."""
         raise NotImplementedError
 
+    def uncut(self, texts: pa.Array) -> pa.Array:
+        """Which texts must be encoded in one go."""
+        return pc.match_substring(texts, CUT)
+
     def cut_further(self, pieces: pa.Array) -> pa.Array:
         """Pieces with CUT at more places where they may be cut."""
         return pieces
@@ -81,7 +85,7 @@ class PieceMemory:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit integers; null texts are empty."""
         texts = texts.fill_null("")
-        whole = pc.match_substring(texts, CUT)
+        whole = self.uncut(texts)
         odd = pc.match_substring_regex(texts, r" (?:[^\p{L}\p{N}\p{P}\p{S}]|\z)")
         cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", CUT + " ")
         if pc.any(odd).as_py():
@@ -123,8 +127,8 @@ class PieceEncoder(PieceMemory):
 
     Such a tokenizer splits a text where a space follows a non-space, between a
     letter and a sign or digit, and on both sides of a lone line break, whatever stands
-    around these places. So the parts between them can be encoded on their own. The
-    strings of special tokens count as ordinary text.
+    around these places. So the parts between them can be encoded on their own. Texts with
+    the string of a special token, which becomes that token's id, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -132,10 +136,16 @@ class PieceEncoder(PieceMemory):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+    def uncut(self, texts: pa.Array) -> pa.Array:
+        found = super().uncut(texts)
+        for token in self._special:
+            found = pc.or_(found, pc.match_substring(texts, token))
+        return found
+
     def cut_further(self, pieces: pa.Array) -> pa.Array:
         lines = pc.replace_substring_regex(pieces, r"([!-~À-ÿ])(\n)([!-~À-ÿ])", rf"\1{CUT}\2{CUT}\3")
         return pc.replace_substring_regex(lines, rf"([{_LETTERS}])([!-@\[-`{{-~])", rf"\1{CUT}\2")

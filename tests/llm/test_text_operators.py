@@ -266,6 +266,24 @@ def test_page_text_inside_named_wrappers():
     assert _main_blocks(f"<article><svg class='a>b' /><math/>{text}<svg><text>x</text></svg></article>") == want
 
 
+@pytest.mark.parametrize("page", [
+    "<nav><a href=/>Home</a></nav><article><h1>{0}</h1><p>{1}</p><ul><li><a href=/a>One</a></li><li><a href=/b>Two more"
+    "</a></li></ul><p>{2}</p></article>",
+    "<body><form id=aspnetForm><div class=nav><a href=/>Home</a></div><article><h1>{0}</h1><p>{1}</p><p>{2}</p></article>"
+    "</form></body>",
+    "<body><a name=top><h1>{0}</h1><p>{1}</p><p>{1}</p><p>{2}</p><div class=footer>All rights reserved</div></body>",
+    '<article><div class="article-header"><h1>{0}</h1></div><p>{1}</p><p>{2}</p></article>',
+    '<article><h1>{0}</h1><section id="related-work"><p>{1}</p></section><h2 id="search">Search</h2><p>{2}</p></article>',
+])
+def test_page_text_keeps_the_whole_article(page):
+    title, long, end = "A title of five words", _prose(60), _prose(18)
+    found = _main_blocks(page.format(title, long, end))
+    assert [block for block in found if block in (title, long, end)] == [
+        title, *([long] * page.count("{1}")), end]
+    assert not {"Home", "All rights reserved"} & set(found)
+    assert ("Search" in found) == ("Search" in page)
+
+
 def test_no_leaf_of_the_page_tree_is_a_tie():
     def leaves(tree):
         return [tree] if isinstance(tree, float) else leaves(tree[2]) + leaves(tree[3])
@@ -280,3 +298,11 @@ def test_empty_tables(docs, tmp_path):
                   extract_text(none, "text"), read_tokens(docs.sparkSession, str(tmp_path / "store"))):
         assert found.count() == 0
     assert docs.select(F.count("*")).first()[0] > 0
+
+
+def test_strings_of_special_tokens_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\0b", "<|endoftext", "plain text, twice"]
+    plain = Tokenizer.from_file(tokenizer_path())
+    assert [ids.tolist() for ids in encoder(tokenizer_path()).encode(pa.array(texts))] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts]

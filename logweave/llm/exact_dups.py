@@ -1,9 +1,9 @@
 """Exact duplicates by sorting texts.
 
-Spark samples splitters and deals the texts out by range, then sorts each range on
-disk, so equal texts lie next to each other and are compared in full with their
-neighbours. Copies of a text that is very common are spread over ``SLOTS`` slots, each
-sorted apart; what the slots found is added up by digest, on narrow rows.
+Spark samples splitters and deals the texts out by range, so all copies of a text meet in
+one range. Each range is sorted on disk, which puts equal texts next to each other, and
+neighbours are compared in full. Copies of a text that a sample shows to be very common
+are spread over ``SLOTS`` neighbouring ranges, whose finds are added up at the end.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from logweave.llm.scratch import Scratch
 from logweave.operators.joins import join_dimension
 
-#: Slots for the copies of one text. Each holds at most this share of a hot group.
+#: Slots for the copies of a very common text. Each holds about this share of them.
 SLOTS = 64
-#: Splitters are sampled from this many characters of the texts, so that they stay small.
+#: A text is very common if one slot of the ids, which is one in SLOTS of all rows, has this many copies.
+COMMON = 32
+#: Ranges follow this many characters of the texts, then a hash of the whole text, so that
+#: splitters stay small and texts that open alike still fall into many ranges.
 PREFIX = 64
 
 
@@ -35,21 +38,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     best = F.min if keep == "smallest" else F.max
     text = F.coalesce(F.col(text_col) if normalise is None else normalise, F.lit(""))
+    slot = F.pmod(F.xxhash64(id_col), F.lit(SLOTS))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.substring(text, 1, PREFIX).alias("prefix"),
-                       F.pmod(F.xxhash64(id_col), F.lit(SLOTS)).alias("slot"))
-    equal = Window.partitionBy("prefix", "slot", "text")
+                       F.xxhash64(text).alias("tail"), slot.alias("part"))
+    # One order for all that is asked of a group, so that texts are sorted once.
+    ordered = Window.partitionBy("prefix", "tail", "slot", "text").orderBy("id")
+    equal = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with Scratch(docs.sparkSession, "exact-dups") as scratch:
+        common = scratch.save(rows.where("part = 0").groupBy("tail").agg(F.count("*").alias("seen"))
+                              .where(F.col("seen") >= COMMON).select("tail", F.lit(True).alias("common")), "common")
+        spread = join_dimension(rows, common, "tail", "left").withColumn("slot", F.when(F.col("common"), F.col("part")))
         # The window needs its keys together, which the range partitioning provides:
         # texts are shuffled once.
         found = scratch.save(
-            rows.repartitionByRange("prefix", "slot")
-            .select("id", F.sha2("text", 256).alias("digest"), best("id").over(equal).alias("best"),
-                    F.count("*").over(equal).alias("copies"), F.row_number().over(equal.orderBy("id")).alias("place")),
+            spread.repartitionByRange("prefix", "tail", "slot")
+            .select("id", F.sha2("text", 256).alias("digest"), "slot", best("id").over(equal).alias("best"),
+                    F.count("*").over(equal).alias("copies"), F.row_number().over(ordered).alias("place")),
             "sorted", keep=True)
-    groups = (found.where("place = 1").groupBy("digest")
-              .agg(best("best").alias("keep_id"), F.sum("copies").alias("group_size")).where("group_size > 1"))
-    return (join_dimension(found, groups, "digest", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.col("id").eqNullSafe(F.coalesce("keep_id", "id")).alias("kept"),
-                    F.col("digest").alias("text_sha256")))
+    slots = (found.where("slot IS NOT NULL AND place = 1").groupBy("digest")
+             .agg(best("best").alias("best_of_all"), F.sum("copies").alias("copies_of_all")))
+    keep_id = F.coalesce("best_of_all", "best", "id")
+    return (join_dimension(found, slots, "digest", "left")
+            .select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
+                    F.coalesce("copies_of_all", "copies").cast("long").alias("group_size"),
+                    F.col("id").eqNullSafe(keep_id).alias("kept"), F.col("digest").alias("text_sha256")))

@@ -67,9 +67,13 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(names))), which, offsets
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray,
+              expected: np.ndarray | None = None) -> np.ndarray:
     """Probability of every label at every word, by forward-backward.
 
+    The expected number of moves from each label to each other one is added to
+    ``expected``, if given.
+
     ``scores`` is words by labels, ``first`` marks words that start a text and ``moves``
     holds the transition scores. The words form one chain whose links are cut at the
     texts. It is worked on in segments: products of the steps of all segments at once,
@@ -113,8 +117,14 @@ def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.nd
         out[t] = state[:, 0]
     state = leave
     for t in range(_SEGMENT - 1, -1, -1):
-        out[t] *= state
         back = state * weight[t]
+        if expected is not None:
+            # Both ends of every link at once: what leads to it, the move, what follows.
+            before = out[t - 1] if t else entry[:, 0]
+            total = ((before @ step) * back).sum(axis=1)
+            total[cuts[t]] = np.inf
+            expected += (before / total[:, None]).T @ back * step
+        out[t] *= state
         state = back @ step.T
         state[cuts[t]] = back[cuts[t]].sum(axis=1, keepdims=True)
         if t % 2:
@@ -189,14 +199,13 @@ def train(texts: list[str], langs: list[str], steps: int = 25, seed: int = 7) ->
     squares, move_squares = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     for _ in range(steps):
         scores = np.add.reduceat(weights[features], begin, axis=0)[which]
-        found = marginals(scores, first, moves)
+        pair = np.zeros_like(moves)
+        found = marginals(scores, first, moves, pair)
         error = np.stack([np.bincount(which, (goal - found)[:, k], words) for k in range(size)], axis=1)
         change = np.stack([np.bincount(features, np.repeat(error[:, k], counts), WEIGHTS) for k in range(size)], axis=1)
         change = change / len(which) - 1e-6 * weights
         squares += change ** 2
         weights += 0.3 * change / np.sqrt(squares)
-        # Expected moves from the label probabilities on both sides of each link.
-        pair = found[inner - 1].T @ found[inner]
         move_change = (seen - pair) / len(inner)
         move_squares += move_change ** 2
         moves += 0.1 * move_change / np.sqrt(move_squares)

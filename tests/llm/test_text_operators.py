@@ -7,6 +7,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.exact_dups import exact_duplicates
 from logweave.llm.html_text import default_tree, extract_text, main_text
-from logweave.llm.language_id import identify_languages, train
+from logweave.llm.language_id import identify_languages, marginals, train
 from logweave.llm.licenses import find_licenses
 from logweave.llm.near_dups import near_duplicates
 from logweave.llm.packing import pack_documents
@@ -109,6 +110,18 @@ def test_exact_duplicates_equal_grouping(docs, corpus):
         assert got[i]["text_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_exact_duplicates_of_very_common_texts(spark):
+    """Copies spread over all slots, beside texts that only differ after a long common opening."""
+    opening = "the same opening " * 10
+    texts = ["common"] * 4000 + [None, ""] * 1500 + [opening + str(k // 3) for k in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(rows).collect()}
+    first, size = {}, Counter(t or "" for t in texts)
+    for k, text in enumerate(texts):
+        first.setdefault(text or "", k)
+    assert got == {k: (first[t or ""], size[t or ""], first[t or ""] == k) for k, t in enumerate(texts)}
+
+
 def test_repeats_equal_counted_windows(docs, corpus):
     seen = Counter(tuple(w[k:k + 35]) for w in map(_words, corpus.values()) for k in range(len(w) - 34))
     rows = remove_repeats(docs).collect()
@@ -173,6 +186,23 @@ def test_pieces_decode_to_the_same_text(docs, corpus):
     assert {r["doc_id"]: r["text"] for r in back.collect()} == {i: t or "" for i, t in corpus.items()}
 
 
+def test_label_and_move_probabilities_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(5)
+    scores, moves = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
+    first = np.array([True, False, False, True, False, False, False])
+    words, pairs, total = np.zeros((7, 3)), np.zeros((3, 3)), 0.0
+    for path in product(range(3), repeat=7):
+        links = [(path[k - 1], path[k]) for k in range(1, 7) if not first[k]]
+        weight = np.exp(sum(scores[k, x] for k, x in enumerate(path)) + sum(moves[link] for link in links))
+        total += weight
+        words[np.arange(7), path] += weight
+        for link in links:
+            pairs[link] += weight
+    expected = np.zeros((3, 3))
+    np.testing.assert_allclose(marginals(scores, first, moves, expected), words / total)
+    np.testing.assert_allclose(expected, pairs / total)
+
+
 def test_languages_follow_their_words(docs):
     words = {"aa": ["kalo", "kamu", "kari"], "bb": ["strent", "brenst", "drunst"]}
     texts = [(" ".join(RNG.choices(words[x], k=40)), x) for x in words for _ in range(30)]

@@ -67,26 +67,27 @@ def collect_ranked(ranked: DataFrame, keys: Sequence[str], cols: Sequence[str],
     return ranked.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(as_col))
 
 
-def first_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+def first_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    n: int, pos_col: str = "pos") -> DataFrame:
-    """The first ``n`` distinct records of a global order, with a 1-based position.
+    """The first ``n`` distinct records of a global ascending order, with a 1-based position.
 
-    Copies of a record are identical rows sharing ``keys``, and ``order``
-    must include ``keys`` so copies sit next to each other. Every task keeps
-    its best ``n`` distinct records (per-task top-n after a local de-duplication
-    cannot miss a global winner), so only ``n`` rows per task are shuffled
-    instead of de-duplicating the whole table.
+    Copies of a record are identical rows sharing ``keys``, and the columns ``order``
+    must include ``keys`` so copies sit next to each other. Only these columns are
+    ranked: every task keeps its best ``n`` distinct records (a per-task top-n cannot miss
+    a global winner), so ``n`` narrow rows per task are shuffled. The ``n`` winners are
+    then looked up in the table, so payloads are never sorted.
     """
-    order_cols = _cols(order)
     # Dense rank inside a task counts distinct records (copies tie on order);
     # the filter becomes a partial WindowGroupLimit that runs before the
     # exchange, so each task ships at most n distinct records.
-    candidates = (df.withColumn("_task", F.spark_partition_id())
+    candidates = (df.select(*order).withColumn("_task", F.spark_partition_id())
                   .withColumn("_drank", F.dense_rank().over(
-                      Window.partitionBy("_task").orderBy(*order_cols)))
+                      Window.partitionBy("_task").orderBy(*order)))
                   .where(F.col("_drank") <= n)
                   .drop("_task", "_drank"))
-    # Copies are identical, so a plain distinct (a hash aggregate) drops them.
-    best = candidates.distinct().orderBy(*order_cols).limit(n)
-    w = Window.orderBy(*order_cols)
-    return best.withColumn(pos_col, F.row_number().over(w).cast("int"))
+    best = candidates.distinct().orderBy(*order).limit(n)
+    best = best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(pos_col),
+                       *(F.col(k).alias(f"_key_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    # At most n rows are broadcast. Copies are identical, so a plain distinct drops them.
+    return df.join(F.broadcast(best), same).select(*df.columns, pos_col).distinct()

@@ -295,6 +295,5 @@ def reports_from_fields(fields: DataFrame, ranges: DataFrame) -> dict[str, DataF
 def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct records by broker time, with a 1-based position."""
     recs = tp.decoded(log_records(spark, data_dir)).select(*tp.RECORD_KEY, "value", "msg_time")
-    order = [F.col("msg_time"), F.col("topic"), F.col("msg_partition"), F.col("msg_offset")]
-    first = ranking.first_distinct(recs, tp.RECORD_KEY, order, n)
-    return first.select("pos", *tp.RECORD_KEY, "value")
+    first = ranking.first_distinct(recs, tp.RECORD_KEY, ["msg_time", *tp.RECORD_KEY], n)
+    return first.select("pos", *tp.RECORD_KEY, "value").orderBy("pos")

@@ -77,6 +77,15 @@ def test_first_distinct_equals_sorted_unique(spark, recs, n, parts):
     assert sorted(got) == want
 
 
+def test_first_distinct_sorts_no_payloads(spark):
+    df = spark.createDataFrame([(2, 1, "b"), (1, 2, "a"), (1, 2, "a"), (None, 3, "c")], "k int, t int, payload string")
+    first = ranking.first_distinct(df, ["k"], ["t", "k"], 3)
+    assert {tuple(r) for r in first.select("pos", "k", "payload").collect()} == {(1, 2, "b"), (2, 1, "a"), (3, None, "c")}
+    plan = first._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    ranked = [line for line in plan if "Window" in line or "Sort" in line]
+    assert ranked and not any("payload" in line for line in ranked)
+
+
 def test_keyed_sample_ignores_layout(spark):
     df = spark.range(5000).select(F.col("id").alias("k"))
     a = {r.k for r in sampling.keyed_sample(df, ["k"], 0.1, 7).collect()}

@@ -136,11 +136,20 @@ apache-2.0 | compliance with the license | you may not use this file except in c
 mpl-2.0 | source code form | this source code form is subject to the terms of the mozilla public license
 zlib | altered source | altered source versions must be plainly marked as such
 unlicense | public domain | free and unencumbered software released into the public domain
-public-domain | public domain | (?:released|placed|dedicated)(?: in)?to the public domain
+public-domain | public domain | (?:released|placed|dedicated) (?:in|to|into) the public domain
+gpl-3.0 | gpl | gpl,? ?(?:version|v)\.? ?3(?:\.0)?
+gpl-2.0 | gpl | gpl,? ?(?:version|v)\.? ?2(?:\.0)?
+lgpl-3.0 | lgpl | lgpl,? ?(?:version|v)\.? ?3(?:\.0)?
+lgpl-2.1 | lgpl | lgpl,? ?(?:version|v)\.? ?2\.1
+agpl-3.0 | agpl | agpl,? ?(?:version|v)\.? ?3(?:\.0)?
 all-rights-reserved | all rights | all rights reserved
 proprietary | proprietary | proprietary and confidential
 """
 
+# What stands between "SPDX-License-Identifier:" and one of its licenses: brackets and up to five
+# others with "or", "and" or "with". They are written out, as Java's look-behind takes no repeated groups.
+_BEFORE = (r"spdx\x20license\x20identifier:" + r"(?:[a-z0-9.+()\x20]{1,28}\x20(?:or|and|with)\x20)?" * 5
+           + r"[(\x20]{0,4}")
 _EDGE = r"(?<![0-9a-z])(?:{})(?![0-9a-z])"
 
 
@@ -160,13 +169,14 @@ def rules() -> list[Rule]:
     out = []
     for label, keyword, name, spdx in _fields(LICENSES):
         mark = spdx.replace(".", r"\.")
+        mark_there = mark.replace("-", r"\x20")
         out += [
             Rule(label, keyword, _EDGE.format(name), 1),
             Rule(label, keyword, _EDGE.format(
                 r"(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?"
                 rf"(?:the )?(?:{name})"), 2),
             Rule(label, "spdx-license-identifier", _EDGE.format(
-                rf"spdx-license-identifier: ?{mark}(?:-only|-or-later)?"), 3),
+                rf"{mark}(?:-only|-or-later)?(?<={_BEFORE}{mark_there}(?:\x20only|\x20or\x20later)?)"), 3),
         ]
     out += [Rule(label, keyword, _EDGE.format(text), 3) for label, keyword, text in _fields(SIGNATURES)]
     return [rule._replace(pattern=_any_gaps(rule.pattern)) for rule in out]

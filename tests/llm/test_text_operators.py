@@ -230,6 +230,18 @@ def test_licenses(spark):
                    4: (0, None, None, "gpl-3.0"), 5: (0, None, None, "")}
 
 
+def test_license_expressions_and_short_names(spark):
+    cases = {
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit",
+        "// SPDX-License-Identifier: GPL-2.0-or-later AND (BSD-3-Clause OR ISC)\n": "bsd-3-clause,gpl-2.0,isc",
+        "SPDX-License-Identifier: MIT\nwritten for apache-2.0 servers": "mit",
+        "dedicated to the public domain": "public-domain", "placed in the public domain": "public-domain",
+        "GPLv3": "gpl-3.0", "under GPL v2": "gpl-2.0", "LGPLv2.1": "lgpl-2.1", "a public domain": "",
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "text string").withColumn("same", F.col("text"))
+    assert {r["same"]: r["labels"] for r in find_licenses(rows).collect()} == cases
+
+
 def test_licenses_in_wrapped_notices_and_comments(spark):
     cases = [
         ("Redistribution and use in source and\n# binary forms, with or without\n# modification, are permitted", "bsd"),

@@ -55,6 +55,17 @@ def test_a_batch_that_is_run_again_is_the_same(spark, tmp_path):
     assert _taken(intake, spark, again, 2) == []
 
 
+def test_a_batch_over_the_cap_reads_only_its_own_records(spark, tmp_path):
+    # One long partition and nine short ones.
+    rows = _records([(0, k) for k in range(910)] + [(part, k) for part in range(1, 10) for k in range(10)])
+    intake, sizes = Intake(str(tmp_path / "taken"), cap=200), []
+    for _, batch in intake.batches(spark.createDataFrame(rows + rows[:50], tp.RECORD_SCHEMA), 0):
+        sizes.append(batch.count())
+        assert spark.read.parquet(*batch.inputFiles()).count() == sizes[-1]
+    assert sum(sizes) == 1000 and len(sizes) <= 6 and max(sizes) <= 200
+    assert [path.name for path in tmp_path.iterdir()] == ["taken"]
+
+
 def test_positions_of_an_interrupted_first_start_are_written_again(spark, tmp_path):
     folder, ckpt = str(tmp_path / "topic"), tmp_path / "ckpt"
     spark.createDataFrame(_records([(0, 1)]), tp.RECORD_SCHEMA).write.parquet(folder)

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.sources import topics as tp
@@ -66,6 +68,13 @@ def test_a_batch_over_the_cap_reads_only_its_own_records(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["taken"]
 
 
+def test_writes_of_a_batch_run_side_by_side(spark):
+    meet = threading.Barrier(2, timeout=20)
+    assert sorted(sinks.at_once(spark, meet.wait, meet.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        sinks.at_once(spark, lambda: 1, lambda: 1 // 0)
+
+
 def test_positions_of_an_interrupted_first_start_are_written_again(spark, tmp_path):
     folder, ckpt = str(tmp_path / "topic"), tmp_path / "ckpt"
     spark.createDataFrame(_records([(0, 1)]), tp.RECORD_SCHEMA).write.parquet(folder)

@@ -10,6 +10,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.functions import access_log as al
 from logweave.sources import topics as tp
 from logweave.streaming import jobs, sinks
 from logweave.streaming import sources as src
@@ -132,3 +133,20 @@ def test_old_snapshots_and_states_go(spark, tmp_path):
         state.write(spark.createDataFrame([(n,)], "k int"), n)
     assert sorted(p.name for p in tmp_path.glob("v=*")) == [f"v={n}" for n in range(7 - sinks.KEPT_VERSIONS, 7)]
     assert state.latest(spark).first()["k"] == 6
+
+
+def test_lines_are_parsed_once_for_all_batches_of_a_large_delivery(spark, tmp_path, monkeypatch):
+    planned, parse = [], al.is_valid_line
+    monkeypatch.setattr(al, "is_valid_line", lambda value: planned.append(value) or parse(value))
+    topic, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    rows = [r for k in range(9) for r in _records([(0, k)], LINE.format(k=k, day=1).encode() if k % 3 else b"not a line")]
+    spark.createDataFrame(rows + rows[:2], tp.RECORD_SCHEMA).coalesce(1).write.parquet(topic)
+    table, bad, audit = jobs.request_table(str(tmp_path / "requests")), str(tmp_path / "bad"), str(tmp_path / "audit")
+    stream = src.topic_stream(spark, tp.TopicSource(path=topic), max_per_batch=2, checkpoint=ckpt)
+    sinks.drain(jobs.start_access_log_ingest(stream, table, bad, audit, ckpt, cap=2))
+    assert len(planned) == 1
+    assert [k for k, _, _ in _rows(table, spark)] == [1, 2, 4, 5, 7, 8]
+    assert sorted((r["msg_offset"], r["value"]) for r in spark.read.parquet(bad).collect()) == [
+        (k, "not a line") for k in (0, 3, 6)]
+    assert sorted((r["from_offset"], r["records"]) for r in spark.read.parquet(audit).collect()) == [
+        (0, 2), (2, 2), (4, 2), (6, 2), (8, 1)]

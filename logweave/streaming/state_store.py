@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from logweave.operators import keyed_state as ks
+from logweave.session import keep_state_on_disk
 from logweave.streaming import sinks
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGE_SCHEMA = "cart string, item string, qty bigint, removed boolean"
 LEADERS_SCHEMA = "board string, rank int, member string, score double"
 
@@ -135,9 +135,7 @@ def _prepare(spark: SparkSession) -> None:
     """Select the RocksDB state store, and ship the processor classes by value, so Python
     workers need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB:
-        spark.conf.set(key, ROCKSDB)
+    keep_state_on_disk(spark)
 
 
 def start_live_boards(cmds: DataFrame, target: str, checkpoint: str, k: int = 5,

@@ -77,3 +77,14 @@ def test_bounds_far_above_any_address_still_match(spark):
     points = spark.createDataFrame([(5,), (4_294_967_295,)], "p bigint")
     got = {(r["p"], r["name"]) for r in range_lookup(points, ranges, "p", "lo", "hi", ["name"]).collect()}
     assert got == {(5, None), (4_294_967_295, "wide")}
+
+
+def test_keys_of_all_records_are_kept_on_disk(spark, tmp_path):
+    folder, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    _land(spark, folder, [_record(0, k) for k in (0, 1, 1)])
+    query = jobs.start_topic_copy(src.distinct_records(src.topic_stream(spark, tp.TopicSource(path=folder))), target, ckpt)
+    sinks.drain(query)
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
+    assert spark.read.parquet(target).count() == 2
